@@ -28,6 +28,9 @@ FIXED_ZONE_OFFSETS = {"PST": "GMT-08:00"}
 MORNING_HOURS = (6, 12)
 EVENING_HOURS = (16, 22)
 
+# The export's common form: date, time and the zone name UTC.
+_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -44,12 +47,21 @@ def parse_event_time(text: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column
 
     The zone in the text is honoured, so the result does not depend on the
     session time zone. Text without a zone, ISO 'T' form and impossible dates
-    give null instead of raising.
+    give null instead of raising. Text in the export's usual UTC form takes a
+    fast path, a cast of the same wall time written with an explicit 'Z',
+    which gives the same instant at a fraction of the cost of zone-name
+    parsing; other zones go through the zone-aware formatter.
     """
-    t = _col(text)
+    raw = _col(text)
+    if fmt != EVENT_TIME_FORMAT:
+        return F.try_to_timestamp(raw, F.lit(fmt))
+    t = raw
     for abbrev, offset in FIXED_ZONE_OFFSETS.items():
         t = F.regexp_replace(t, f" {abbrev}$", f" {offset}")
-    return F.try_to_timestamp(t, F.lit(fmt))
+    zoned = F.try_to_timestamp(t, F.lit(fmt))
+    utc_form = raw.rlike(_UTC_PATTERN)
+    as_iso = F.concat(F.substring(raw, 1, 10), F.lit("T"), F.substring(raw, 12, 8), F.lit("Z"))
+    return F.when(utc_form, as_iso.try_cast("timestamp")).otherwise(zoned)
 
 
 def event_time_or_parse(c: Column | str, is_text: bool) -> Column:
@@ -76,7 +88,8 @@ def is_valid_price(text: Column | str) -> Column:
     """True when the price is null or a finite number >= 0; never null."""
     t = _col(text)
     n = price_number(t)
-    return t.isNull() | (n.isNotNull() & ~F.isnan(n) & (n >= 0) & (n < float("inf")))
+    # A number text never yields NaN; an overflow such as '1e999' gives infinity.
+    return t.isNull() | F.coalesce((n >= 0) & (n < float("inf")), F.lit(False))
 
 
 def epoch_seconds(ts: Column | str) -> Column:
