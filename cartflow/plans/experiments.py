@@ -131,17 +131,21 @@ def learning_curve(
     The test part therefore differs per fraction. With ``confusion`` each row
     also has tn, fp, fn and tp of its test part. Nothing stays cached.
     """
-    rows = prepared(features, cols)
+    # The prepared rows feed all four fractions, so they are read and parsed once.
+    rows = prepared(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
     key = _key(rows)
     out = []
-    for f in fractions:
-        sample = sample_rows(rows, f, seed=seed, key=key)
-        train, test = split_rows(sample, seed=seed, key=key)
-        ev = evaluate(train, test, fit, cols, confusion=confusion)
-        row = [float(f), ev.train_rows, ev.auc, ev.seconds]
-        if confusion:
-            row += [int(ev.cells[c]) for c in ("tn", "fp", "fn", "tp")]
-        out.append(tuple(row))
+    try:
+        for f in fractions:
+            sample = sample_rows(rows, f, seed=seed, key=key)
+            train, test = split_rows(sample, seed=seed, key=key)
+            ev = evaluate(train, test, fit, cols, confusion=confusion)
+            row = [float(f), ev.train_rows, ev.auc, ev.seconds]
+            if confusion:
+                row += [int(ev.cells[c]) for c in ("tn", "fp", "fn", "tp")]
+            out.append(tuple(row))
+    finally:
+        rows.unpersist()
     schema = BOOSTED_CURVE_SCHEMA if confusion else CURVE_SCHEMA
     return features.sparkSession.createDataFrame(out, schema)
 
