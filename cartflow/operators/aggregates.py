@@ -174,3 +174,35 @@ def section_counts(cleaned: DataFrame) -> DataFrame:
         .otherwise(F.col("day_of_week").cast("string"))
     )
     return grouped.select(section.alias("section"), value.alias("value"), F.col("count"))
+
+
+def session_summary(events: DataFrame) -> DataFrame:
+    """Per session: its user, event counts by type, first and last event, length and conversion.
+
+    One grouped aggregate on ``user_session``; long crawler sessions fold
+    map-side like any other key. Rows without a session form one null group,
+    so event counts still sum to the input rows.
+    """
+    et = F.col("event_type")
+    ts = F.col("event_time")
+    agg = events.groupBy("user_session").agg(
+        F.max("user_id").alias("user_id"),
+        F.count(F.lit(1)).alias("events"),
+        C.count_where(et == "view").alias("num_views"),
+        C.count_where(et == "cart").alias("num_carts"),
+        C.count_where(et == "purchase").alias("num_purchases"),
+        F.min(ts).alias("first_event"),
+        F.max(ts).alias("last_event"),
+    )
+    return agg.select(
+        "user_session",
+        "user_id",
+        "events",
+        "num_views",
+        "num_carts",
+        "num_purchases",
+        "first_event",
+        "last_event",
+        (C.epoch_seconds(F.col("last_event")) - C.epoch_seconds(F.col("first_event"))).alias("duration_seconds"),
+        (F.col("num_purchases") > 0).alias("converted"),
+    )

@@ -15,6 +15,7 @@ from cartflow.functions import columns as C
 from cartflow.operators import aggregates as A
 from cartflow.operators import users as U
 from cartflow.operators import validation as V
+from cartflow.operators.metrics import exact_auc
 from cartflow.operators.sampling import (
     LEARNING_FRACTIONS,
     sample_rows,
@@ -203,6 +204,16 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.product_funnel(valid_events(spark, data_dir))
 
 
+def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and rates per category path; events without one form a null group."""
+    return A.funnel_rates(valid_events(spark, data_dir), by=["category_code"])
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session counts by type, first and last event, length and whether it converted."""
+    return A.session_summary(valid_events(spark, data_dir))
+
+
 def approx_distinct_users_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per event type (HyperLogLog++, 1% relative error)."""
     return valid_events(spark, data_dir).groupBy("event_type").agg(
@@ -313,8 +324,6 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of price (null as 0.0) as a purchase score over all rows."""
-    from cartflow.operators.metrics import exact_auc
-
     rows = model_inputs(feature_rows(spark, data_dir, with_key=False), ["price"])
     return exact_auc(rows, "price")
 

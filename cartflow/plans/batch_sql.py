@@ -301,3 +301,13 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
   THEN CAST(sum(pos * (neg_below + neg / 2.0)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
 FROM c
 """
+
+CATEGORY_FUNNEL = VALID_EVENTS + f"SELECT *, {_RATES} FROM (SELECT category_code, {_FUNNEL} FROM v GROUP BY 1)\n"
+
+SESSION_SUMMARY = VALID_EVENTS + f"""
+SELECT user_session, max(user_id) AS user_id, CAST(count(*) AS BIGINT) AS events, {_FUNNEL},
+  min(event_time) AS first_event, max(event_time) AS last_event,
+  CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
+  count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
+FROM v GROUP BY user_session
+"""

@@ -36,6 +36,8 @@ CASES = [
     ("daily_funnel", B.daily_funnel, SQL.DAILY_FUNNEL, False),
     ("hourly_event_counts", B.hourly_event_counts, SQL.HOURLY_EVENT_COUNTS, False),
     ("product_funnel", B.product_funnel, SQL.PRODUCT_FUNNEL, False),
+    ("category_funnel", B.category_funnel, SQL.CATEGORY_FUNNEL, False),
+    ("session_summary", B.session_summary, SQL.SESSION_SUMMARY, False),
     ("inspect_cleaned_events", B.inspect_cleaned_events, SQL.INSPECT_CLEANED_EVENTS, False),
     ("user_activity", B.user_activity, SQL.USER_ACTIVITY, False),
     ("user_behavior", B.user_behavior, SQL.USER_BEHAVIOR, False),
