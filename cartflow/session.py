@@ -44,3 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/cartflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of executor memory.
+
+    Per-user running aggregates hold one state row per user ever seen; at
+    large scale that state belongs on local disk with only a cache in
+    memory. Call before starting the streaming queries.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
