@@ -58,11 +58,14 @@ def evaluate(
     confusion: bool = False,
     score_col: str = "probability",
     cache: bool = True,
+    source: DataFrame | None = None,
 ) -> Evaluation:
     """Fit on ``train``, score ``test``, and take AUC (and confusion cells) on it.
 
     With ``cache`` the split rows are persisted here and released afterwards;
-    without it the caller owns their caching.
+    without it the caller owns their caching. ``source`` is a persisted
+    table both sides are drawn from; it is released as soon as the two
+    sides are materialised, so the input is read once.
     """
     if cache:
         train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,6 +74,8 @@ def evaluate(
     try:
         n_train = train.count()
         n_test = test.count()
+        if source is not None:
+            source.unpersist()
         start = time.perf_counter()
         model = fit(train, features)
         scored = M.score(model, test).select("label", score_col, "prediction")
@@ -101,9 +106,12 @@ def holdout(
     features: DataFrame, fit: Fit, cols: Sequence[str], seed: int = DEFAULT_SEED, confusion: bool = False
 ) -> Evaluation:
     """One 70/30 split of all rows, fit on 70%, evaluate on 30%."""
-    rows = prepared(features, cols)
-    train, test = split_rows(rows, seed=seed, key=_key(rows))
-    return evaluate(train, test, fit, cols, confusion=confusion)
+    rows = prepared(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = split_rows(rows, seed=seed, key=_key(rows))
+        return evaluate(train, test, fit, cols, confusion=confusion, source=rows)
+    finally:
+        rows.unpersist()
 
 
 def holdout_table(ev: Evaluation, spark) -> DataFrame:
@@ -168,16 +176,20 @@ def model_comparison(features_daypart: DataFrame, seed: int = DEFAULT_SEED) -> D
     The split rows are prepared once with every daypart feature, persisted,
     and each model reads its own columns from them.
     """
-    rows = prepared(features_daypart, DAYPART)
+    rows = prepared(features_daypart, DAYPART).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = split_rows(rows, seed=seed, key=_key(rows))
     train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        train.count()
+        test.count()
+        rows.unpersist()
         results = []
         for name, fit, cols in MODEL_VARIANTS:
             ev = evaluate(train, test, fit, cols, cache=False)
             results.append((name, ev.test_rows, ev.auc))
     finally:
+        rows.unpersist()
         test.unpersist()
         train.unpersist()
     return features_daypart.sparkSession.createDataFrame(
