@@ -2,94 +2,73 @@
 
 Rows are (section, item, metric, value). Totals, type and day-type shares,
 weekday counts and the funnel all come from one grouping-sets aggregate over
-the cleaned events; the per-user table is one more pass. Both are
-checkpointed to the shared folder, since several sections read each of them.
+the cleaned events, at most a dozen rows. The per-user table is one more
+pass; it is persisted while the most active users and the behaviour summary
+are read from it, then released. The report itself is a few hundred numbers,
+assembled into a small table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.functions import columns as C
 from cartflow.operators.aggregates import section_counts
-from cartflow.operators.users import summarize, user_profile
-from cartflow.session import ensure_checkpoint_dir
+from cartflow.operators.users import BEHAVIOR_MEASURES, summarize, user_profile
+from cartflow.sources.tables import read_inferred_csv
 
 REPORT_DDL = "section string, item string, metric string, value double"
 TOP_USERS = 20
+ACTIVITY_MEASURES = ("total_events", "num_views", "num_carts", "num_purchases", "avg_price", "max_price")
 
 
-def _long(df: DataFrame, section: str, item, metrics: dict) -> DataFrame:
-    cells = F.array(
-        *[F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in metrics.items()]
-    )
-    return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(cells))
+def _percent(num: float, den: float) -> float:
+    return num / den * 100.0 if den > 0 else 0.0
+
+
+def _num(v) -> float | None:
+    return None if v is None else float(v)
 
 
 def eda_report(cleaned: DataFrame, top_users: int = TOP_USERS) -> DataFrame:
     """Totals, shares, weekday counts, funnel, the most active users and a user summary."""
     spark = cleaned.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = section_counts(cleaned).checkpoint()
-    total = counts.where(F.col("section") == "total").select(F.col("count").alias("total"))
-    by_type = counts.where(F.col("section") == "event_type")
-    by_weekend = counts.where(F.col("section") == "is_weekend")
-    by_day = counts.where(F.col("section") == "day_of_week")
-
-    parts = [_long(total, "total", F.lit("all"), {"events": F.col("total")})]
-    # Shares divide each grouped count by the sum over its few groups.
-    share = (F.col("count") / F.sum("count").over(Window.partitionBy()) * 100.0).alias("percentage")
-    shares = {"count": F.col("count"), "percentage": F.col("percentage")}
-    parts.append(_long(by_type.select("*", share), "event_type_share", F.col("value"), shares))
-    day_type = C.day_type(F.col("value") == "true")
-    parts.append(_long(by_weekend.select("*", share), "day_type_share", day_type, shares))
-    parts.append(_long(by_day, "day_of_week", F.col("value"), {"count": F.col("count")}))
-
-    funnel = by_type.agg(
-        F.coalesce(F.sum(F.when(F.col("value") == "view", F.col("count"))), F.lit(0)).alias("num_views"),
-        F.coalesce(F.sum(F.when(F.col("value") == "cart", F.col("count"))), F.lit(0)).alias("num_carts"),
-        F.coalesce(F.sum(F.when(F.col("value") == "purchase", F.col("count"))), F.lit(0)).alias("num_purchases"),
-    )
-    parts.append(
-        _long(
-            funnel,
-            "funnel",
-            F.lit("all"),
-            {
-                "num_views": F.col("num_views"),
-                "num_carts": F.col("num_carts"),
-                "num_purchases": F.col("num_purchases"),
-                "view_to_cart_rate": C.safe_percent("num_carts", "num_views"),
-                "cart_to_purchase_rate": C.safe_percent("num_purchases", "num_carts"),
-                "view_to_purchase_rate": C.safe_percent("num_purchases", "num_views"),
-            },
-        )
-    )
-
-    users = user_profile(cleaned).checkpoint()
-    top = users.orderBy(F.col("total_events").desc(), F.col("user_id").asc()).limit(top_users)
-    parts.append(
-        _long(
-            top,
-            "top_users",
-            F.col("user_id"),
-            {m: F.col(m) for m in ("total_events", "num_views", "num_carts", "num_purchases", "avg_price", "max_price")},
-        )
-    )
-    summary = summarize(users.select("total_events", "weekend_ratio", "purchase_rate", "avg_price"))
-    parts.append(
-        _long(
-            summary,
-            "user_behavior_summary",
-            F.col("statistic"),
-            {m: F.col(m) for m in ("total_events", "weekend_ratio", "purchase_rate", "avg_price")},
-        )
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = section_counts(cleaned).collect()
+    by = {}
+    for r in counts:
+        by.setdefault(r["section"], {})[r["value"]] = r["count"]
+    total = by.get("total", {}).get("all", 0)
+    rows = [("total", "all", "events", float(total))]
+    types = by.get("event_type", {})
+    for value, n in sorted(types.items(), key=lambda kv: (-kv[1], kv[0])):
+        rows += [("event_type_share", value, "count", float(n)), ("event_type_share", value, "percentage", _percent(n, total))]
+    days = {("Weekend" if k == "true" else "Weekday"): n for k, n in by.get("is_weekend", {}).items()}
+    for value, n in sorted(days.items(), key=lambda kv: (-kv[1], kv[0])):
+        rows += [("day_type_share", value, "count", float(n)), ("day_type_share", value, "percentage", _percent(n, total))]
+    for value, n in sorted(by.get("day_of_week", {}).items(), key=lambda kv: int(kv[0])):
+        rows.append(("day_of_week", value, "count", float(n)))
+    views, carts, purchases = (types.get(t, 0) for t in ("view", "cart", "purchase"))
+    rows += [
+        ("funnel", "all", "num_views", float(views)),
+        ("funnel", "all", "num_carts", float(carts)),
+        ("funnel", "all", "num_purchases", float(purchases)),
+        ("funnel", "all", "view_to_cart_rate", _percent(carts, views)),
+        ("funnel", "all", "cart_to_purchase_rate", _percent(purchases, carts)),
+        ("funnel", "all", "view_to_purchase_rate", _percent(purchases, views)),
+    ]
+
+    users = user_profile(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top = users.orderBy(F.col("total_events").desc(), F.col("user_id").asc()).limit(top_users).collect()
+        summary = summarize(users.select(*BEHAVIOR_MEASURES)).collect()
+    finally:
+        users.unpersist()
+    for r in top:
+        rows += [("top_users", r["user_id"], m, _num(r[m])) for m in ACTIVITY_MEASURES]
+    for r in summary:
+        rows += [("user_behavior_summary", r["statistic"], m, _num(r[m])) for m in BEHAVIOR_MEASURES]
+    return spark.createDataFrame(rows, REPORT_DDL)
 
 
 def csv_overview(spark, path: str, n: int = 5) -> DataFrame:
@@ -99,8 +78,6 @@ def csv_overview(spark, path: str, n: int = 5) -> DataFrame:
     inferred type, one 'rows' row with the row count, and the first ``n``
     rows in file order as JSON.
     """
-    from cartflow.sources.tables import read_inferred_csv
-
     df = read_inferred_csv(spark, path)
     schema_rows = [("column", f.name, f.dataType.simpleString()) for f in df.schema.fields]
     head = df.limit(n).select(F.to_json(F.struct(*df.columns)).alias("value"))
