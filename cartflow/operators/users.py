@@ -30,6 +30,10 @@ QUARTILES = (0.25, 0.5, 0.75)
 # Sketch accuracy of approximate quartiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 100_000
 
+# Widest bracket, as a fraction of the values on either side of a quantile,
+# that exact quantiles rank before giving up.
+MAX_BRACKET = 0.01
+
 
 def _price_number(events: DataFrame):
     if isinstance(events.schema["price"].dataType, T.StringType):
@@ -124,8 +128,11 @@ def exact_quantiles(
     A sketch gives, for each measure and p, two values whose ranks enclose
     the wanted rank ceil(p*n); one aggregate checks that and counts the
     values below the lower bound. Only values inside the brackets (about
-    4n/accuracy per quantile) are then ranked, all brackets in one job. A
-    bracket that fails to enclose its rank is widened and retried.
+    4n/accuracy ranks per quantile) are then ranked, all brackets in one
+    job, with tied values counted rather than listed. A
+    bracket that fails to enclose its rank is widened and retried, up to a
+    bracket of 2% of the values; the sketch's rank guarantee makes a retry
+    rare, and wider brackets would no longer be small.
     """
     ns = df.agg(*[F.count(F.col(m)).alias(m) for m in measures]).first().asDict()
     wanted = {(m, i): max(1, math.ceil(p * ns[m] - 1e-9)) for m in measures if ns[m] for i, p in enumerate(probs)}
@@ -133,16 +140,13 @@ def exact_quantiles(
     margin = 2.0 / accuracy
     while wanted:
         keys = sorted(wanted)
-        if margin < 1.0:
-            aggs = []
-            for j, (m, i) in enumerate(keys):
-                x = F.col(m).cast("double")
-                aggs.append(F.percentile_approx(x, max(0.0, probs[i] - margin), accuracy).alias(f"lo{j}"))
-                aggs.append(F.percentile_approx(x, min(1.0, probs[i] + margin), accuracy).alias(f"hi{j}"))
-        else:
-            aggs = []
-            for j, (m, i) in enumerate(keys):
-                aggs += [F.min(F.col(m).cast("double")).alias(f"lo{j}"), F.max(F.col(m).cast("double")).alias(f"hi{j}")]
+        if margin > MAX_BRACKET:
+            raise RuntimeError("quantile sketch did not bracket the wanted ranks")
+        aggs = []
+        for j, (m, i) in enumerate(keys):
+            x = F.col(m).cast("double")
+            aggs.append(F.percentile_approx(x, max(0.0, probs[i] - margin), accuracy).alias(f"lo{j}"))
+            aggs.append(F.percentile_approx(x, min(1.0, probs[i] + margin), accuracy).alias(f"hi{j}"))
         bounds = df.agg(*aggs).first()
         checks = []
         for j, (m, i) in enumerate(keys):
@@ -167,9 +171,14 @@ def exact_quantiles(
             inside = parts[0]
             for part in parts[1:]:
                 inside = inside.unionByName(part)
-            # Each bracket holds few values, so ranking within it is a small window.
-            ranked = inside.select("q", "v", "target", F.row_number().over(Window.partitionBy("q").orderBy("v")).alias("r"))
-            hits = {row["q"]: row["v"] for row in ranked.where(F.col("r") == F.col("target")).collect()}
+            # Tied values collapse to one row with its count before ranking, so
+            # a value held by a third of all users is one row, and each bracket
+            # has at most as many distinct values as it spans ranks.
+            distinct = inside.groupBy("q", "v").agg(F.count(F.lit(1)).alias("c"), F.max("target").alias("target"))
+            upto = F.sum("c").over(Window.partitionBy("q").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+            ranked = distinct.select("q", "v", "target", "c", upto.alias("upto"))
+            hit = (F.col("upto") - F.col("c") < F.col("target")) & (F.col("upto") >= F.col("target"))
+            hits = {row["q"]: row["v"] for row in ranked.where(hit).collect()}
             for j, (m, i) in enclosed:
                 results[m][i] = float(hits[j])
                 del wanted[(m, i)]
