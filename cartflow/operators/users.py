@@ -87,7 +87,7 @@ def user_behavior(events: DataFrame) -> DataFrame:
     )
 
 
-def _moments(df: DataFrame, measures: Sequence[str]) -> dict[str, dict[str, float | None]]:
+def _moment_aggs(measures: Sequence[str]) -> list:
     aggs = []
     for m in measures:
         x = F.col(m).cast("double")
@@ -98,7 +98,11 @@ def _moments(df: DataFrame, measures: Sequence[str]) -> dict[str, dict[str, floa
             F.min(x).alias(f"{m}|min"),
             F.max(x).alias(f"{m}|max"),
         ]
-    return _unflatten(df.agg(*aggs).first().asDict())
+    return aggs
+
+
+def _moments(df: DataFrame, measures: Sequence[str]) -> dict[str, dict[str, float | None]]:
+    return _unflatten(df.agg(*_moment_aggs(measures)).first().asDict())
 
 
 def _unflatten(row: dict) -> dict[str, dict[str, float | None]]:
@@ -198,15 +202,21 @@ def summarize(
     over non-null values; stddev is the sample one, null below two values.
     """
     spark = df.sparkSession
-    base = df.select(*measures).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        moments = _moments(base, measures)
-        if exact:
+    if exact:
+        base = df.select(*measures).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            moments = _moments(base, measures)
             quart = exact_quantiles(base, measures, QUARTILES)
-        else:
-            quart = approx_quantiles(base, measures, QUARTILES, accuracy)
-    finally:
-        base.unpersist()
+        finally:
+            base.unpersist()
+    else:
+        # Moments and sketches come from one aggregate, one pass over the input.
+        sketches = [
+            F.percentile_approx(F.col(m).cast("double"), list(QUARTILES), accuracy).alias(f"{m}|q") for m in measures
+        ]
+        row = df.agg(*_moment_aggs(measures), *sketches).first().asDict()
+        quart = {m: list(row.pop(f"{m}|q") or [None] * len(QUARTILES)) for m in measures}
+        moments = _unflatten(row)
     rows = []
     for stat in SUMMARY_STATISTICS:
         values = []
