@@ -27,7 +27,7 @@ parsed AS (
     CASE WHEN regexp_full_match(trim(price), '{_NUMBER}') THEN try_cast(trim(price) AS DOUBLE) END AS price_num
   FROM shop_events
 ),
-judged AS (
+screened AS (
   SELECT
     *,
     CASE
@@ -50,7 +50,7 @@ v AS (
     CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week,
     CAST(hour(ts) AS INTEGER) AS hour_of_day,
     dayofweek(ts) IN (0, 6) AS is_weekend
-  FROM judged
+  FROM screened
   WHERE reason IS NULL
 ),
 f AS (
@@ -80,11 +80,11 @@ SELECT event_time, event_type, product_id, category_id, category_code, brand, pr
 
 QUARANTINE_INVALID_EVENTS = f"""WITH {PARSED_EVENTS.strip()}
 SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session, reason
-FROM judged WHERE reason IS NOT NULL
+FROM screened WHERE reason IS NOT NULL
 """
 
 VALIDATION_REJECTS_BY_REASON = f"""WITH {PARSED_EVENTS.strip()}
-SELECT coalesce(reason, 'valid') AS outcome, CAST(count(*) AS BIGINT) AS rows FROM judged GROUP BY 1
+SELECT coalesce(reason, 'valid') AS outcome, CAST(count(*) AS BIGINT) AS rows FROM screened GROUP BY 1
 """
 
 PARSE_EVENT_TIMES = f"""WITH {PARSED_EVENTS.strip()}

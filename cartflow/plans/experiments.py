@@ -103,13 +103,23 @@ def _key(features: DataFrame) -> str | None:
 
 
 def holdout(
-    features: DataFrame, fit: Fit, cols: Sequence[str], seed: int = DEFAULT_SEED, confusion: bool = False
+    features: DataFrame,
+    fit: Fit,
+    cols: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    confusion: bool = False,
+    score_col: str = "probability",
 ) -> Evaluation:
-    """One 70/30 split of all rows, fit on 70%, evaluate on 30%."""
+    """One 70/30 split of all rows, fit on 70%, evaluate on 30%.
+
+    ``score_col='rawPrediction'`` ranks by the raw model output instead of the
+    probability; for a single tree that is the leaf's class counts, which
+    ranks large leaves above pure ones.
+    """
     rows = prepared(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = split_rows(rows, seed=seed, key=_key(rows))
-        return evaluate(train, test, fit, cols, confusion=confusion, source=rows)
+        return evaluate(train, test, fit, cols, confusion=confusion, score_col=score_col, source=rows)
     finally:
         rows.unpersist()
 
@@ -133,6 +143,7 @@ def learning_curve(
     fractions: Sequence[float] = LEARNING_FRACTIONS,
     seed: int = DEFAULT_SEED,
     confusion: bool = False,
+    score_col: str = "probability",
 ) -> DataFrame:
     """Per fraction: sample, then split the sample 70/30, fit, score, AUC and time.
 
@@ -147,7 +158,7 @@ def learning_curve(
         for f in fractions:
             sample = sample_rows(rows, f, seed=seed, key=key)
             train, test = split_rows(sample, seed=seed, key=key)
-            ev = evaluate(train, test, fit, cols, confusion=confusion)
+            ev = evaluate(train, test, fit, cols, confusion=confusion, score_col=score_col)
             row = [float(f), ev.train_rows, ev.auc, ev.seconds]
             if confusion:
                 row += [int(ev.cells[c]) for c in ("tn", "fp", "fn", "tp")]

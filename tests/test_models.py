@@ -95,3 +95,10 @@ def test_rare_label_tree_collapses(spark):
     assert roc_auc(M.score(tree, df), "probability") == pytest.approx(0.5)
     lr = M.fit_logistic(df, ["x"])
     assert roc_auc(M.score(lr, df), "probability") > 0.65
+
+
+def test_raw_prediction_scores_rank_leaf_counts(planted):
+    by_probability = X.holdout(planted, M.fit_tree, DAYPART).auc
+    by_raw = X.holdout(planted, M.fit_tree, DAYPART, score_col="rawPrediction").auc
+    assert 0.0 <= by_raw <= 1.0
+    assert by_probability > by_raw
