@@ -206,3 +206,22 @@ def session_summary(events: DataFrame) -> DataFrame:
         (C.epoch_seconds(F.col("last_event")) - C.epoch_seconds(F.col("first_event"))).alias("duration_seconds"),
         (F.col("num_purchases") > 0).alias("converted"),
     )
+
+
+def brand_share(events: DataFrame) -> DataFrame:
+    """Per brand (exact text, null as its own group): funnel counts and share of all purchases.
+
+    The purchase total is one global aggregate read back as a number, so the
+    per-brand rows are divided without a join and without a window that would
+    put every brand in one task.
+    """
+    counts = funnel_counts(events, ["brand"]).select(
+        "brand", (F.col("num_views") + F.col("num_carts") + F.col("num_purchases")).alias("events"),
+        "num_views", "num_carts", "num_purchases",
+    )
+    total = funnel_counts(events).first()["num_purchases"]
+    return counts.select(
+        "*",
+        C.safe_percent("num_purchases", "num_views").alias("view_to_purchase_rate"),
+        C.safe_percent(F.col("num_purchases"), F.lit(total)).alias("purchase_share"),
+    )

@@ -209,6 +209,11 @@ def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.funnel_rates(valid_events(spark, data_dir), by=["category_code"])
 
 
+def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-brand funnel counts, view-to-purchase rate and share of all purchases."""
+    return A.brand_share(valid_events(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-session counts by type, first and last event, length and whether it converted."""
     return A.session_summary(valid_events(spark, data_dir))

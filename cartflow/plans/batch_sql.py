@@ -311,3 +311,11 @@ SELECT user_session, max(user_id) AS user_id, CAST(count(*) AS BIGINT) AS events
   count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
 FROM v GROUP BY user_session
 """
+
+BRAND_SHARE = VALID_EVENTS + f"""
+SELECT brand, num_views + num_carts + num_purchases AS events, num_views, num_carts, num_purchases,
+  CASE WHEN num_views > 0 THEN num_purchases * 100.0 / num_views ELSE 0.0 END AS view_to_purchase_rate,
+  CASE WHEN sum(num_purchases) OVER () > 0 THEN num_purchases * 100.0 / sum(num_purchases) OVER () ELSE 0.0 END
+    AS purchase_share
+FROM (SELECT brand, {_FUNNEL} FROM v GROUP BY 1)
+"""

@@ -38,6 +38,7 @@ CASES = [
     ("product_funnel", B.product_funnel, SQL.PRODUCT_FUNNEL, False),
     ("category_funnel", B.category_funnel, SQL.CATEGORY_FUNNEL, False),
     ("session_summary", B.session_summary, SQL.SESSION_SUMMARY, False),
+    ("brand_share", B.brand_share, SQL.BRAND_SHARE, False),
     ("inspect_cleaned_events", B.inspect_cleaned_events, SQL.INSPECT_CLEANED_EVENTS, False),
     ("user_activity", B.user_activity, SQL.USER_ACTIVITY, False),
     ("user_behavior", B.user_behavior, SQL.USER_BEHAVIOR, False),
