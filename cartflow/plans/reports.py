@@ -76,7 +76,7 @@ def csv_overview(spark, path: str, n: int = 5) -> DataFrame:
 
     Rows are (section, name, value): one 'column' row per column with its
     inferred type, one 'rows' row with the row count, and the first ``n``
-    rows in file order as JSON.
+    rows as read, as JSON.
     """
     df = read_inferred_csv(spark, path)
     schema_rows = [("column", f.name, f.dataType.simpleString()) for f in df.schema.fields]
