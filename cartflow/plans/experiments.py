@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already have more partitions than cores and pass unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input as is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 @dataclass

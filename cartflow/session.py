@@ -27,7 +27,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach before running jobs"
