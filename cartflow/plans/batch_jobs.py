@@ -260,6 +260,12 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.user_profile(cleaned_events(spark, data_dir))
 
 
+def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the checked earlier month, of the raw export's valid events, and those in both."""
+    earlier = read_table(spark, table_path(data_dir, CHECKED_EVENTS))
+    return U.returning_users(earlier, valid_events(spark, data_dir))
+
+
 def user_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics over users' behaviour, approximate quartiles."""
     return U.summarize(U.user_behavior(cleaned_events(spark, data_dir)))

@@ -319,3 +319,15 @@ SELECT brand, num_views + num_carts + num_purchases AS events, num_views, num_ca
     AS purchase_share
 FROM (SELECT brand, {_FUNNEL} FROM v GROUP BY 1)
 """
+
+RETURNING_USERS = VALID_EVENTS + """
+, a AS (SELECT DISTINCT user_id FROM checked_events),
+b AS (SELECT DISTINCT user_id FROM v)
+SELECT
+  CAST((SELECT count(*) FROM a) AS BIGINT) AS earlier_users,
+  CAST((SELECT count(*) FROM b) AS BIGINT) AS later_users,
+  CAST((SELECT count(*) FROM a JOIN b USING (user_id)) AS BIGINT) AS returning_users,
+  CASE WHEN (SELECT count(*) FROM a) > 0
+    THEN (SELECT count(*) FROM a JOIN b USING (user_id)) * 100.0 / (SELECT count(*) FROM a) ELSE 0.0 END
+    AS returning_rate
+"""
