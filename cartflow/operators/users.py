@@ -241,12 +241,13 @@ def _small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -
 def returning_users(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Users of an earlier period, of a later one, those seen in both, and the share returning.
 
-    Each side is reduced to its distinct users first (partial aggregation
+    Rows without a user are not users and are left out. Each side is
+    reduced to its distinct users first (partial aggregation
     folds a crawler's rows per task), then one full outer join on user_id
     marks where each user appears; a global count finishes it.
     """
-    a = earlier.select("user_id").distinct().withColumn("_a", F.lit(True))
-    b = later.select("user_id").distinct().withColumn("_b", F.lit(True))
+    a = earlier.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_a", F.lit(True))
+    b = later.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_b", F.lit(True))
     seen = a.join(b, "user_id", "full_outer")
     counts = seen.agg(
         C.count_where(F.col("_a").isNotNull()).alias("earlier_users"),

@@ -321,8 +321,8 @@ FROM (SELECT brand, {_FUNNEL} FROM v GROUP BY 1)
 """
 
 RETURNING_USERS = VALID_EVENTS + """
-, a AS (SELECT DISTINCT user_id FROM checked_events),
-b AS (SELECT DISTINCT user_id FROM v)
+, a AS (SELECT DISTINCT user_id FROM checked_events WHERE user_id IS NOT NULL),
+b AS (SELECT DISTINCT user_id FROM v WHERE user_id IS NOT NULL)
 SELECT
   CAST((SELECT count(*) FROM a) AS BIGINT) AS earlier_users,
   CAST((SELECT count(*) FROM b) AS BIGINT) AS later_users,

@@ -48,3 +48,15 @@ def test_summary_of_empty_and_single_user(spark):
     assert rows["count"]["total_events"] == 1.0 and rows["stddev"]["total_events"] is None
     assert rows["count"]["avg_price"] == 0.0 and rows["50%"]["avg_price"] is None
     assert rows["50%"]["total_events"] == 3.0
+
+
+def test_returning_users_counts_each_user_once(spark):
+    from cartflow.operators.users import returning_users
+
+    # Made-up users: a repeats many times in both periods, b only earlier, c only later;
+    # a row without a user is not a user.
+    earlier = spark.createDataFrame([("a",)] * 50 + [("b",), (None,)], "user_id string")
+    later = spark.createDataFrame([("a",)] * 7 + [("c",), ("c",)], "user_id string")
+    row = returning_users(earlier, later).first()
+    assert (row["earlier_users"], row["later_users"], row["returning_users"]) == (2, 2, 1)
+    assert abs(row["returning_rate"] - 50.0) < 1e-9
