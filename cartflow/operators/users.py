@@ -255,3 +255,19 @@ def returning_users(earlier: DataFrame, later: DataFrame) -> DataFrame:
         C.count_where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).alias("returning_users"),
     )
     return counts.select("*", C.safe_percent("returning_users", "earlier_users").alias("returning_rate"))
+
+
+def repeat_buyers(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Users who purchased in both periods, with their purchase count in each.
+
+    Purchases are counted per user on each side first, so the join on
+    user_id meets one row per buyer and side, however active the user.
+    """
+
+    def buyers(df: DataFrame, name: str) -> DataFrame:
+        counts = df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+            C.count_where(F.col("event_type") == "purchase").alias(name)
+        )
+        return counts.where(F.col(name) > 0)
+
+    return buyers(earlier, "earlier_purchases").join(buyers(later, "later_purchases"), "user_id", "inner")

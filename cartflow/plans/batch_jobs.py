@@ -266,6 +266,12 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.returning_users(earlier, valid_events(spark, data_dir))
 
 
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who purchased in both the checked earlier month and the raw export, with both counts."""
+    earlier = read_table(spark, table_path(data_dir, CHECKED_EVENTS))
+    return U.repeat_buyers(earlier, valid_events(spark, data_dir))
+
+
 def user_behavior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics over users' behaviour, approximate quartiles."""
     return U.summarize(U.user_behavior(cleaned_events(spark, data_dir)))

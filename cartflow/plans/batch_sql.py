@@ -331,3 +331,15 @@ SELECT
     THEN (SELECT count(*) FROM a JOIN b USING (user_id)) * 100.0 / (SELECT count(*) FROM a) ELSE 0.0 END
     AS returning_rate
 """
+
+REPEAT_BUYERS = VALID_EVENTS + """
+, a AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS earlier_purchases FROM checked_events
+  WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id
+),
+b AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS later_purchases FROM v
+  WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id
+)
+SELECT user_id, earlier_purchases, later_purchases FROM a JOIN b USING (user_id)
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("user_behavior", B.user_behavior, SQL.USER_BEHAVIOR, False),
     ("user_profile", B.user_profile, SQL.USER_PROFILE, False),
     ("returning_users", B.returning_users, SQL.RETURNING_USERS, False),
+    ("repeat_buyers", B.repeat_buyers, SQL.REPEAT_BUYERS, False),
     ("user_behavior_summary_exact", B.user_behavior_summary_exact, SQL.USER_BEHAVIOR_SUMMARY_EXACT, False),
     ("label_balance", B.label_balance, SQL.LABEL_BALANCE, False),
     ("weekend_label_counts", B.weekend_label_counts, SQL.WEEKEND_LABEL_COUNTS, False),
