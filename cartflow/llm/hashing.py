@@ -14,7 +14,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def powers(multiplier: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of a multiplier and of its inverse, modulo 2^64."""
     if multiplier not in _powers or len(_powers[multiplier][0]) < n:
-        size = max(n, 1 << 16)
+        size = max(1 << 16, 1 << (n - 1).bit_length())
         made = []
         for base in (multiplier, pow(multiplier, -1, 1 << 64)):
             row = np.full(size, base, np.uint64)

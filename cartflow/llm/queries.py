@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontamination, language_model, packing, personal_data, quality, simhash, toxicity, urls
+from cartflow.llm import decontamination, embeddings, language_model, packing, personal_data, quality, repeats, simhash, toxicity, urls
 from cartflow.llm.tables import hashed_remainder, read_table
 
 #: Labelled documents of this fold are never learned from.
@@ -83,3 +83,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (hashed_remainder("doc_id", 7) == 2).alias("held_out"))
     scored = language_model.language_model_scores(docs, learn="not held_out")
     return scored.withColumn("held_out", hashed_remainder("doc_id", 7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links, component and whether it stands for its component."""
+    found = embeddings.embedding_links(read_table(spark, data_dir, "embeddings"), least=0.98)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), size=13, with_text=False)
