@@ -29,10 +29,10 @@ MORNING_HOURS = (6, 12)
 EVENING_HOURS = (16, 22)
 
 # The export's common form: date, time and the zone name UTC.
-_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 # A plain decimal number, optionally signed, with an optional exponent.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _SECONDS_PER_DAY = 86400
 _SECONDS_PER_HOUR = 3600
@@ -57,7 +57,7 @@ def parse_event_time(text: Column | str, fmt: str = EVENT_TIME_FORMAT) -> Column
         return F.try_to_timestamp(raw, F.lit(fmt))
     t = raw
     for abbrev, offset in FIXED_ZONE_OFFSETS.items():
-        t = F.regexp_replace(t, f" {abbrev}$", f" {offset}")
+        t = F.regexp_replace(t, rf" {abbrev}\z", f" {offset}")
     zoned = F.try_to_timestamp(t, F.lit(fmt))
     utc_form = raw.rlike(_UTC_PATTERN)
     as_iso = F.concat(F.substring(raw, 1, 10), F.lit("T"), F.substring(raw, 12, 8), F.lit("Z"))

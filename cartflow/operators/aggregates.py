@@ -180,12 +180,11 @@ def session_summary(events: DataFrame) -> DataFrame:
     """Per session: its user, event counts by type, first and last event, length and conversion.
 
     One grouped aggregate on ``user_session``; long crawler sessions fold
-    map-side like any other key. Rows without a session form one null group,
-    so event counts still sum to the input rows.
+    map-side like any other key. Rows without a session are left out.
     """
     et = F.col("event_type")
     ts = F.col("event_time")
-    agg = events.groupBy("user_session").agg(
+    agg = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
         F.max("user_id").alias("user_id"),
         F.count(F.lit(1)).alias("events"),
         C.count_where(et == "view").alias("num_views"),

@@ -30,10 +30,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 # Sketch accuracy of approximate quartiles: rank error at most n / accuracy.
 APPROX_ACCURACY = 100_000
 
-# Widest bracket, as a fraction of the values on either side of a quantile,
-# that exact quantiles rank before giving up.
-MAX_BRACKET = 0.01
-
 
 def _price_number(events: DataFrame):
     if isinstance(events.schema["price"].dataType, T.StringType):
@@ -134,9 +130,8 @@ def exact_quantiles(
     values below the lower bound. Only values inside the brackets (about
     4n/accuracy ranks per quantile) are then ranked, all brackets in one
     job, with tied values counted rather than listed. A
-    bracket that fails to enclose its rank is widened and retried, up to a
-    bracket of 2% of the values; the sketch's rank guarantee makes a retry
-    rare, and wider brackets would no longer be small.
+    bracket that fails to enclose its rank is widened and retried, until it
+    spans all values; the sketch's rank guarantee makes a retry rare.
     """
     ns = df.agg(*[F.count(F.col(m)).alias(m) for m in measures]).first().asDict()
     wanted = {(m, i): max(1, math.ceil(p * ns[m] - 1e-9)) for m in measures if ns[m] for i, p in enumerate(probs)}
@@ -144,8 +139,6 @@ def exact_quantiles(
     margin = 2.0 / accuracy
     while wanted:
         keys = sorted(wanted)
-        if margin > MAX_BRACKET:
-            raise RuntimeError("quantile sketch did not bracket the wanted ranks")
         aggs = []
         for j, (m, i) in enumerate(keys):
             x = F.col(m).cast("double")

@@ -309,7 +309,7 @@ SELECT user_session, max(user_id) AS user_id, CAST(count(*) AS BIGINT) AS events
   min(event_time) AS first_event, max(event_time) AS last_event,
   CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds,
   count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
-FROM v GROUP BY user_session
+FROM v WHERE user_session IS NOT NULL GROUP BY user_session
 """
 
 BRAND_SHARE = VALID_EVENTS + f"""

@@ -28,17 +28,8 @@ Fit = Callable[[DataFrame, Sequence[str]], PipelineModel]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before an iterative fit.
-
-    Large inputs already have more partitions than cores and pass unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the input as is.
-        return df
-    return df.repartition(cores) if parts < cores else df
+    """Deal the rows evenly over the session's shuffle partitions before an iterative fit."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 @dataclass

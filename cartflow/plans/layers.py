@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.operators.aggregates import count_by
 from cartflow.operators.enrichment import enrich_events, feature_table
 from cartflow.operators.validation import quarantine_events, validate_events
-from cartflow.schemas import RAW_COLUMNS, STORED_VALID_COLUMNS
+from cartflow.schemas import RAW_COLUMNS, STORED_VALID_COLUMNS, STORED_VALID_SCHEMA
 from cartflow.sources.tables import read_raw_export, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def quarantine(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "pa
 
 def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
     """The valid-events table in export column order; event_type from the partitions."""
-    return read_table(spark, path).select(*RAW_COLUMNS)
+    return read_table(spark, path, STORED_VALID_SCHEMA).select(*RAW_COLUMNS)
 
 
 def build_cleaned(spark: SparkSession, valid_path: str, out_path: str, dayparts: bool = False) -> None:
@@ -104,7 +105,8 @@ def refresh_layers(spark: SparkSession, raw_path: str, root: str, fmt: str = "pa
     build_cleaned(spark, paths["valid_events"], paths["cleaned_daypart"], dayparts=True)
     log_report(build_features(spark, paths["cleaned_basic"], paths["features_basic"], dayparts=False))
     log_report(build_features(spark, paths["cleaned_daypart"], paths["features_daypart"], dayparts=True))
-    counts = [(name, read_table(spark, paths[name]).count()) for name in LAYERS]
+    schemas = {"valid_events": STORED_VALID_SCHEMA}  # a partitioned table without rows has no files
+    counts = [(name, read_table(spark, paths[name], schemas.get(name)).count()) for name in LAYERS]
     return spark.createDataFrame(counts, "layer string, rows bigint")
 
 
@@ -120,17 +122,17 @@ def conform_valid(df: DataFrame) -> DataFrame:
 def load_month(valid: DataFrame, table_path: str, month: str) -> None:
     """Write one month of valid events into the monthly table, replacing only that month.
 
-    The table is partitioned by event type and load month; dynamic partition
-    overwrite rewrites the partitions of ``month`` and leaves every other
-    month's files untouched, so reloading a month never duplicates it.
+    Each month has a folder of its own, partitioned by event type. A reload
+    replaces that folder whole, event types without new rows included, and
+    leaves every other month's files untouched.
     """
-    rows = conform_valid(valid).withColumn(LOAD_COLUMN, F.lit(month))
-    write_table(rows, table_path, partition_by=[PARTITION_COLUMN, LOAD_COLUMN], replace="partitions")
+    month_path = f"{table_path.rstrip('/')}/{LOAD_COLUMN}={month}"
+    write_table(conform_valid(valid), month_path, partition_by=[PARTITION_COLUMN])
 
 
 def read_monthly(spark: SparkSession, table_path: str) -> DataFrame:
     """All loaded months as one multiset of valid events, stored column order."""
-    return read_table(spark, table_path).select(*STORED_VALID_COLUMNS)
+    return read_table(spark, table_path, T.StructType([*STORED_VALID_SCHEMA, T.StructField(LOAD_COLUMN, T.StringType())])).select(*STORED_VALID_COLUMNS)
 
 
 def load_raw_month(spark: SparkSession, raw_path: str, table_path: str, month: str, fmt: str = "parquet") -> None:

@@ -19,7 +19,6 @@ from cartflow.operators.users import BEHAVIOR_MEASURES, summarize, user_profile
 from cartflow.sources.tables import read_inferred_csv
 
 REPORT_DDL = "section string, item string, metric string, value double"
-TOP_USERS = 20
 ACTIVITY_MEASURES = ("total_events", "num_views", "num_carts", "num_purchases", "avg_price", "max_price")
 
 
@@ -31,8 +30,8 @@ def _num(v) -> float | None:
     return None if v is None else float(v)
 
 
-def eda_report(cleaned: DataFrame, top_users: int = TOP_USERS) -> DataFrame:
-    """Totals, shares, weekday counts, funnel, the most active users and a user summary."""
+def eda_report(cleaned: DataFrame) -> DataFrame:
+    """Totals, shares, weekday counts, funnel, a user summary and every user's activity."""
     spark = cleaned.sparkSession
     counts = section_counts(cleaned).collect()
     by = {}
@@ -60,15 +59,14 @@ def eda_report(cleaned: DataFrame, top_users: int = TOP_USERS) -> DataFrame:
 
     users = user_profile(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        top = users.orderBy(F.col("total_events").desc(), F.col("user_id").asc()).limit(top_users).collect()
         summary = summarize(users.select(*BEHAVIOR_MEASURES)).collect()
     finally:
         users.unpersist()
-    for r in top:
-        rows += [("top_users", r["user_id"], m, _num(r[m])) for m in ACTIVITY_MEASURES]
     for r in summary:
         rows += [("user_behavior_summary", r["statistic"], m, _num(r[m])) for m in BEHAVIOR_MEASURES]
-    return spark.createDataFrame(rows, REPORT_DDL)
+    measures = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ACTIVITY_MEASURES))
+    activity = users.select(F.lit("user_activity").alias("section"), F.col("user_id").alias("item"), F.inline(measures))
+    return spark.createDataFrame(rows, REPORT_DDL).unionByName(activity)
 
 
 def csv_overview(spark, path: str, n: int = 5) -> DataFrame:

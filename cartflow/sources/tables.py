@@ -36,7 +36,7 @@ def read_raw_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def read_inferred_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headed CSV at a caller-given path, with column types inferred."""
-    return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+    return spark.read.csv(path, header=True, inferSchema=True, sep=sep, escape='"')
 
 
 def as_text(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:

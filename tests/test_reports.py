@@ -26,9 +26,8 @@ def test_eda_report_matches_jobs(spark, folder):
     f = B.funnel_rates(spark, d).first().asDict()
     for k, v in f.items():
         assert report[("funnel", "all", k)] == pytest.approx(v)
-    users = sorted(B.user_activity(spark, d).collect(), key=lambda r: (-r["total_events"], r["user_id"]))[:20]
-    for u in users:
-        assert report[("top_users", u["user_id"], "total_events")] == u["total_events"]
+    for u in B.user_activity(spark, d).collect():
+        assert report[("user_activity", u["user_id"], "total_events")] == u["total_events"]
     summary = {r["statistic"]: r for r in B.user_behavior_summary(spark, d).collect()}
     for m in ("total_events", "weekend_ratio", "purchase_rate", "avg_price"):
         assert report[("user_behavior_summary", "mean", m)] == pytest.approx(summary["mean"][m])
