@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cartflow.llm.hashing import MULTIPLIERS, mixed, range_hashes, word_spans
-from cartflow.llm.tables import stored, utf8
+from cartflow.llm.tables import utf8
 
 #: Words of the sequences whose smallest hash represents a window.
 SEED = 4
 SLICE = 1 << 21
-#: Bits of the filter, as a power of two: 64 MB.
+#: Bits of the filter, as a power of two: 64 MB. It travels compressed.
 FILTER = 29
 #: Most phrases in one automaton, unless one document has more: a node's branches are
 #: searched one by one, so small automata are fast.
@@ -51,7 +51,7 @@ def _texts(column: pa.Array) -> list[bytes]:
 
 
 class Windows:
-    """Windows of ``size`` words over some texts: first word, text, representative and hashes."""
+    """Windows of ``size`` words over some texts: first word, text and representative."""
 
     def __init__(self, texts: list[bytes], size: int):
         data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
@@ -70,12 +70,6 @@ class Windows:
         for k in range(1, size - seed + 1):
             np.minimum(least, seeds[k : k + n], out=least)
         self.representative = least[self.start]
-        self.size = size
-
-    def hashes(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the chosen windows."""
-        start = self.start[which]
-        return range_hashes(self.words, start, start + self.size), range_hashes(self.words, start, start + self.size, MULTIPLIERS[1])
 
 
 def _slices(sizes: list[int]) -> Iterator[slice]:
@@ -100,20 +94,23 @@ def _representatives(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 yield pa.RecordBatch.from_arrays([pa.array(w.representative[new].view(np.int64)), batch.column(0).take(pa.array(w.owner[new] + part.start))], names=["seed", "doc_id"])
 
 
-def shared_seeds(texts: DataFrame, size: int) -> np.ndarray:
-    """Filter with the bit of every representative that stands in several documents."""
+def shared_seeds(texts: DataFrame, size: int) -> bytes:
+    """Compressed filter with the bit of every representative that stands in several documents."""
     seeds = texts.mapInArrow(partial(_representatives, size), "seed long, doc_id long")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     bit = F.shiftrightunsigned("seed", 64 - FILTER)
     bits = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER}) & 63 as int))")).alias("bits")).toArrow()
     words = np.zeros(1 << (FILTER - 6), np.int64)
     words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    return words.view(np.uint8)
+    return zstandard.ZstdCompressor(level=1).compress(words.tobytes())
 
 
 def _candidates(size: int, filter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(h, g, doc_id, mark, start): the distinct windows of each text that pass the filter."""
-    bits = filter.value
+    """(window, doc_id, place): the distinct windows of each text that pass the filter.
+
+    ``place`` holds the text's mark in its upper half and the first word's number.
+    """
+    bits = np.frombuffer(zstandard.ZstdDecompressor().decompress(filter.value), np.uint8)
     for batch in batches:
         texts = batch.column(2).to_pylist()
         for part in _slices([len(t) for t in texts]):
@@ -122,13 +119,13 @@ def _candidates(size: int, filter, batches: Iterator[pa.RecordBatch]) -> Iterato
             shared = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
             if not len(shared):
                 continue
-            h, g = w.hashes(shared)
+            h = range_hashes(w.words, w.start[shared], w.start[shared] + size)
             _, one = np.unique(mixed(h + w.owner[shared].astype(np.uint64) * np.uint64(MULTIPLIERS[0])), return_index=True)
             one.sort()
             owner = w.owner[shared[one]]
-            at = pa.array(owner + part.start)
-            columns = [pa.array(h[one].view(np.int64)), pa.array(g[one].astype(np.uint32).view(np.int32)), batch.column(0).take(at), batch.column(1).take(at), pa.array((w.start[shared[one]] - w.first_word[owner]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["h", "g", "doc_id", "mark", "start"])
+            mark = batch.column(1).to_numpy()[owner + part.start].astype(np.int64)
+            place = (mark << 32) + w.start[shared[one]] - w.first_word[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(h[one].view(np.int64)), batch.column(0).take(pa.array(owner + part.start)), pa.array(place)], names=["window", "doc_id", "place"])
 
 
 def _covered(docs: list[tuple[list[bytes], int, list[tuple[int, int]]]], size: int) -> list[np.ndarray]:
@@ -206,9 +203,11 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     rows = rows.select("doc_id", F.hash("text").alias("mark"), "text")
     known = rows.where("doc_id is not null")
     filter = docs.sparkSession.sparkContext.broadcast(shared_seeds(known, size))
-    windows = stored(known.mapInArrow(partial(_candidates, size, filter), "h long, g int, doc_id long, mark int, start int"), "repeats")
-    first = windows.groupBy("h", "g").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("h", "g", "first")
-    phrases = windows.join(first, ["h", "g"]).where("first < doc_id").groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "first")).alias("phrases"))
+    windows = known.mapInArrow(partial(_candidates, size, filter), "window long, doc_id long, place long")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+    repeated = windows.join(first, "window").where("first < doc_id")
+    phrase = F.struct(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"), "first")
+    phrases = repeated.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("mark")).agg(F.collect_set(phrase).alias("phrases"))
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept string" * with_text
     squeezed = rows.select("doc_id", "mark", _squeezed("text").alias("text"))
