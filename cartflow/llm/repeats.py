@@ -29,7 +29,7 @@ from cartflow.llm.hashing import MULTIPLIERS, mixed, range_hashes, word_spans
 from cartflow.llm.tables import utf8
 
 #: Words of the sequences whose smallest hash represents a window.
-SEED = 4
+SEED = 5
 SLICE = 1 << 21
 #: Bits of the filter, as a power of two: 64 MB. It travels compressed.
 FILTER = 29
@@ -41,7 +41,7 @@ SHARD = 3_000
 @F.arrow_udf(BinaryType())
 def _squeezed(texts: pa.Array) -> pa.Array:
     """Texts compressed for a shuffle."""
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=5).compress
     return pa.array([squeeze(t) for t in texts.to_pylist()], pa.binary())
 
 
