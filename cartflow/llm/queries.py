@@ -16,15 +16,22 @@ from cartflow.llm.tables import hashed_remainder, read_table
 
 #: Labelled documents of this fold are never learned from.
 HELD_OUT_FOLDS = 5
+#: Most labelled documents that a model learns from.
+TOXICITY_LABELS, QUALITY_LABELS = 12_000, 6_000
 #: Hosts and paths with a fixed verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """(key, text, label) of the documents outside the held-out fold that have the label."""
-    labels = read_table(spark, data_dir, "labels").where(F.col(label).isNotNull() & (hashed_remainder("doc_id", HELD_OUT_FOLDS) != 0))
-    labels = labels.groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", label)
+def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """(key, text, label) of labelled documents outside the held-out fold.
+
+    At most ``max_rows`` labels are used, those with the smallest hash of their
+    document's id. They are chosen before any text is read, so of all texts only
+    theirs leave the scan.
+    """
+    labels = read_table(spark, data_dir, "labels").where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (hashed_remainder("doc_id", HELD_OUT_FOLDS) != 0))
+    chosen = labels.groupBy("doc_id").agg(F.max(label).alias(label)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").alias("key"), "text", label)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +43,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, its class and the terms that were hit."""
     docs = read_table(spark, data_dir, "documents")
-    lexicon = toxicity.learn_lexicon(labelled_documents(spark, data_dir, docs, "toxic"))
+    lexicon = toxicity.learn_lexicon(labelled_documents(spark, data_dir, docs, "toxic", TOXICITY_LABELS))
     scored = docs.select("doc_id", (hashed_remainder("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), toxicity.toxicity("text", lexicon).alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.score").alias("score"), (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.col("found.terms").alias("terms"))
 
@@ -67,7 +74,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and its class."""
     docs = read_table(spark, data_dir, "documents")
-    model = quality.learn_quality(labelled_documents(spark, data_dir, docs, "quality"))
+    model = quality.learn_quality(labelled_documents(spark, data_dir, docs, "quality", QUALITY_LABELS))
     scored = docs.select("doc_id", (hashed_remainder("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), quality.quality("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

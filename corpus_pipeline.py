@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.llm import decontamination, packing, personal_data, simhash, toxicity
-from cartflow.llm.queries import labelled_documents
+from cartflow.llm.queries import TOXICITY_LABELS, labelled_documents
 from cartflow.llm.tables import read_table, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents below the toxicity threshold."""
-    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(labelled_documents(spark, data_dir, docs, "toxic")))
+    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(labelled_documents(spark, data_dir, docs, "toxic", TOXICITY_LABELS)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
