@@ -8,6 +8,7 @@ arrive as headed CSV or as Parquet with text columns; both read as text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,18 @@ def as_text(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
-def row_key(file_name: Column | None = None) -> Column:
-    """Stable identity of a row in a Parquet scan: its file name and position.
+def row_key(path: str) -> Column:
+    """Stable identity of a row in a scan of the Parquet table at ``path``: its file and position.
 
-    The key does not change with read parallelism, split size or partitioning,
-    so draws keyed on it reproduce exactly. It needs no shuffle: the scan
-    supplies it. Use only directly on a file scan.
+    The file is named from the table's own name on, so files of the same name
+    in different folders differ, and moving the table changes nothing. The key
+    does not change with read parallelism, split size or partitioning, so draws
+    keyed on it reproduce exactly. It needs no shuffle: the scan supplies it.
+    Use only directly on a file scan.
     """
-    name = F.col("_metadata.file_name") if file_name is None else file_name
-    return F.struct(name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    table = quote(path.rstrip("/").rsplit("/", 1)[-1])
+    below = F.substring_index("_metadata.file_path", "/" + table, -1)
+    return F.struct(F.concat(F.lit(table), below).alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def read_raw_export(
@@ -72,7 +76,7 @@ def read_raw_export(
     df = spark.read.parquet(path)
     cols = [F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]
     if with_key:
-        cols.append(row_key().alias("row_key"))
+        cols.append(row_key(path).alias("row_key"))
     return df.select(*cols)
 
 
