@@ -7,10 +7,14 @@ windows inside one generated loop, and hits are verified word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartflow.llm.tables import stored
+
 #: What separates normalised words: ASCII other than lower-case letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Most benchmark windows in one broadcast (about 200 bytes each). A larger
@@ -59,30 +63,37 @@ def contamination(
     return _hits(held, benchmark_windows(benchmark, item_id, item_text, n), ["doc_id"]).select("doc_id", "n_words", "n_hit", "items", "spans")
 
 
-def _hits(held: DataFrame, windows: DataFrame, keep: list[str]) -> DataFrame:
-    """Hits per row of ``held`` (``keep``, at, words), in one pass over its texts per broadcast."""
+def _probed(held: DataFrame, windows: DataFrame, keep: list[str]) -> DataFrame:
+    """Every word of ``held`` (``keep``, words) against the windows that may start there.
+
+    Texts are passed once per broadcast. The column hit tells whether the
+    window does start there; a text without words has one row.
+    """
     sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}  # n rows at most
     blocks = max(1, -(-sum(sizes.values()) // WINDOWS_PER_BROADCAST))
     passes = []
     for block in range(blocks):
         # One row for each word; a text without words keeps one row.
-        rows = held.select(*keep, "at", "words", F.posexplode_outer("words").alias("start", "word")).drop("word")
+        rows = held.select(*keep, "words", F.posexplode_outer("words").alias("start", "word")).drop("word")
         probes = [F.when(F.col("start") + k <= F.size("words"), _hash("words", F.col("start"), k)) for k in sorted(sizes)] or [F.lit(None).cast("long")]
         lengths = sorted(sizes) or [0]
         if len(probes) == 1:
             rows = rows.withColumn("probe", probes[0]).withColumn("size", F.lit(lengths[0]))
         else:
             pairs = F.array(*(F.struct(p.alias("probe"), F.lit(k).alias("size")) for p, k in zip(probes, lengths)))
-            rows = rows.withColumn("pair", F.explode(pairs)).select(*keep, "at", "words", "start", "pair.*")
+            rows = rows.withColumn("pair", F.explode(pairs)).select(*keep, "words", "start", "pair.*")
         part = windows.where(F.pmod("hash", F.lit(blocks)) == block)
         found = rows.join(F.broadcast(part), (F.col("probe") == F.col("hash")) & (F.col("size") == F.col("length")), "left")
         hit = F.col("gram").isNotNull() & (F.slice("words", F.col("start") + 1, F.greatest("size", F.lit(1))) == F.col("gram"))
-        found = found.withColumn("hit", F.coalesce(hit, F.lit(False)))
-        first = F.coalesce(F.col("start") == 0, F.lit(True))
-        passes.append(found.where(F.col("hit") | first).select(*keep, "at", F.size("words").alias("n_words"), F.when(F.col("hit"), F.struct("start", (F.col("start") + F.col("size")).alias("end"))).alias("span"), F.when(F.col("hit"), F.col("items")).alias("items")))
-    rows = passes[0]
-    for more in passes[1:]:
-        rows = rows.unionByName(more)
+        passes.append(found.select(*keep, "start", "size", F.size("words").alias("n_words"), "items", F.coalesce(hit, F.lit(False)).alias("hit")))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _hits(held: DataFrame, windows: DataFrame, keep: list[str]) -> DataFrame:
+    """Hit words, items and spans per row of ``held`` (``keep``, at, words)."""
+    first = F.coalesce(F.col("start") == 0, F.lit(True))
+    span = F.when(F.col("hit"), F.struct("start", (F.col("start") + F.col("size")).alias("end")))
+    rows = _probed(held, windows, [*keep, "at"]).where(F.col("hit") | first).select(*keep, "at", "n_words", span.alias("span"), F.when(F.col("hit"), F.col("items")).alias("items"))
     # Windows of one text, in order: a span adds what lies beyond the furthest end before it.
     order = Window.partitionBy("at").orderBy("span.start", "span.end").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.max("span.end").over(order), F.lit(0))
@@ -103,6 +114,13 @@ def _hits(held: DataFrame, windows: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark window; all columns stay."""
-    held = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"), normalised_words(text).alias("words"))
-    return _hits(held, benchmark_windows(benchmark, **options), ["row"]).where("n_hit = 0").select("row.*")
+    """``docs`` without the rows that hold a benchmark window; all columns stay.
+
+    Only digests of contaminated texts are gathered. They are written first, so
+    that Spark knows their size and shuffles the documents only if they are many.
+    """
+    held = docs.select(F.md5(text).alias("digest"), normalised_words(text).alias("words"))
+    found = _probed(held, benchmark_windows(benchmark, **options), ["digest"]).where("hit").select("digest").distinct()
+    found = stored(found, "decontamination")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(found, F.md5(F.col("row")[text]) == F.col("digest"), "left_anti").select("row.*")
