@@ -168,12 +168,6 @@ def safe_percent(num: Column | str, den: Column | str) -> Column:
     return F.when(d > 0, n.cast("double") / d.cast("double") * 100.0).otherwise(F.lit(0.0))
 
 
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den as a double, null when den is not positive."""
-    n, d = _col(num), _col(den)
-    return F.when(d > 0, n.cast("double") / d.cast("double"))
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` holds, 0 (never null) on empty input."""
     return F.coalesce(F.count_if(cond), F.lit(0)).cast("bigint")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.functions import columns as C
+from cartflow.session import ensure_checkpoint_dir
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -29,21 +30,6 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "count", order: boo
     return out
 
 
-def ordered(
-    df: DataFrame,
-    measure: str | Column,
-    descending: bool = False,
-    tie_break: Sequence[str] = (),
-    by_magnitude: bool = False,
-) -> DataFrame:
-    """Sort by ``measure`` (or its absolute value), breaking ties by ``tie_break`` ascending."""
-    m = F.col(measure) if isinstance(measure, str) else measure
-    if by_magnitude:
-        m = F.abs(m)
-    m = m.desc() if descending else m.asc()
-    return df.orderBy(m, *[F.col(t).asc() for t in tie_break])
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given (a top-n sort)."""
     if order_by:
@@ -149,17 +135,18 @@ def product_funnel(events: DataFrame) -> DataFrame:
 
 
 def section_counts(cleaned: DataFrame) -> DataFrame:
-    """Totals and counts by event type, weekend flag and weekday in one aggregate.
+    """Totals and counts by event type, weekend flag and weekday from one scan.
 
-    Grouping sets expand each row four ways before the partial aggregate, so
-    the table is scanned once and the shuffle carries a few rows per task.
+    Events are first counted per combination of the three, a few dozen rows;
+    grouping sets expand only those.
     """
-    grouped = cleaned.groupingSets(
+    cells = cleaned.groupBy("event_type", "is_weekend", "day_of_week").agg(F.count(F.lit(1)).alias("n"))
+    grouped = cells.groupingSets(
         [[], ["event_type"], ["is_weekend"], ["day_of_week"]],
         "event_type",
         "is_weekend",
         "day_of_week",
-    ).agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid"))
+    ).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("count"), F.grouping_id().alias("gid"))
     # grouping_id bits, highest first: event_type, is_weekend, day_of_week (1 = absent).
     section = (
         F.when(F.col("gid") == 7, F.lit("total"))
@@ -210,15 +197,16 @@ def session_summary(events: DataFrame) -> DataFrame:
 def brand_share(events: DataFrame) -> DataFrame:
     """Per brand (exact text, null as its own group): funnel counts and share of all purchases.
 
-    The purchase total is one global aggregate read back as a number, so the
-    per-brand rows are divided without a join and without a window that would
-    put every brand in one task.
+    The counts are checkpointed, so events are read once; the purchase total is
+    then summed over brands and read back as a number, without a join and
+    without a window that would put every brand in one task.
     """
+    ensure_checkpoint_dir(events.sparkSession)
     counts = funnel_counts(events, ["brand"]).select(
         "brand", (F.col("num_views") + F.col("num_carts") + F.col("num_purchases")).alias("events"),
         "num_views", "num_carts", "num_purchases",
-    )
-    total = funnel_counts(events).first()["num_purchases"]
+    ).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("num_purchases"), F.lit(0)).alias("n")).first()["n"]
     return counts.select(
         "*",
         C.safe_percent("num_purchases", "num_views").alias("view_to_purchase_rate"),

@@ -8,6 +8,7 @@ half. Nothing is collected but the final number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -53,6 +54,10 @@ def roc_auc(
 
 def exact_auc(scored: DataFrame, score_col: str, label_col: str = "label") -> DataFrame:
     """One-row ``auc`` of a numeric score, exact, ties counted one half; null on one class."""
-    auc = roc_auc(scored, score_col, label_col, num_bins=0)
-    spark = scored.sparkSession
-    return spark.createDataFrame([(auc,)], "auc double")
+    # The metric passes over its input several times.
+    pairs = scored.select(score_col, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        auc = roc_auc(pairs, score_col, label_col, num_bins=0)
+    finally:
+        pairs.unpersist()
+    return scored.sparkSession.createDataFrame([(auc,)], "auc double")

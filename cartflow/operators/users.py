@@ -28,7 +28,7 @@ SUMMARY_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "ma
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Sketch accuracy of approximate quartiles: rank error at most n / accuracy.
-APPROX_ACCURACY = 100_000
+APPROX_ACCURACY = 20_000
 
 
 def _price_number(events: DataFrame):
@@ -109,17 +109,6 @@ def _unflatten(row: dict) -> dict[str, dict[str, float | None]]:
     return out
 
 
-def approx_quantiles(
-    df: DataFrame, measures: Sequence[str], probs: Sequence[float], accuracy: int = APPROX_ACCURACY
-) -> dict[str, list[float | None]]:
-    """Sketch quartiles of each measure in one pass; each is an observed value."""
-    aggs = [
-        F.percentile_approx(F.col(m).cast("double"), list(probs), accuracy).alias(m) for m in measures
-    ]
-    row = df.agg(*aggs).first()
-    return {m: list(row[m]) if row[m] is not None else [None] * len(probs) for m in measures}
-
-
 def exact_quantiles(
     df: DataFrame, measures: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
 ) -> dict[str, list[float | None]]:
@@ -139,12 +128,11 @@ def exact_quantiles(
     margin = 2.0 / accuracy
     while wanted:
         keys = sorted(wanted)
-        aggs = []
-        for j, (m, i) in enumerate(keys):
-            x = F.col(m).cast("double")
-            aggs.append(F.percentile_approx(x, max(0.0, probs[i] - margin), accuracy).alias(f"lo{j}"))
-            aggs.append(F.percentile_approx(x, min(1.0, probs[i] + margin), accuracy).alias(f"hi{j}"))
-        bounds = df.agg(*aggs).first()
+        # One sketch for each measure gives both bounds of all its quantiles.
+        ends = {m: [q for i, p in enumerate(probs) if (m, i) in wanted for q in (max(0.0, p - margin), min(1.0, p + margin))] for m, _ in keys}
+        sketched = df.agg(*(F.percentile_approx(F.col(m).cast("double"), qs, accuracy).alias(m) for m, qs in ends.items())).first()
+        found = {m: iter(sketched[m]) for m in ends}
+        bounds = {f"{end}{j}": next(found[m]) for j, (m, _) in enumerate(keys) for end in ("lo", "hi")}
         checks = []
         for j, (m, i) in enumerate(keys):
             x = F.col(m).cast("double")
@@ -156,18 +144,13 @@ def exact_quantiles(
             if counts[f"b{j}"] < wanted[key] <= counts[f"u{j}"]:
                 enclosed.append((j, key))
         if enclosed:
-            parts = []
+            # One pass tags every value with the brackets that it lies in.
+            tags = []
             for j, (m, i) in enclosed:
                 x = F.col(m).cast("double")
-                lo, hi = bounds[f"lo{j}"], bounds[f"hi{j}"]
-                parts.append(
-                    df.where((x >= lo) & (x <= hi)).select(
-                        F.lit(j).alias("q"), x.alias("v"), F.lit(wanted[(m, i)] - counts[f"b{j}"]).alias("target")
-                    )
-                )
-            inside = parts[0]
-            for part in parts[1:]:
-                inside = inside.unionByName(part)
+                tag = F.struct(F.lit(j).alias("q"), x.alias("v"), F.lit(wanted[(m, i)] - counts[f"b{j}"]).cast("long").alias("target"))
+                tags.append(F.when(x.between(bounds[f"lo{j}"], bounds[f"hi{j}"]), tag))
+            inside = df.select(F.inline(F.array_compact(F.array(*tags))))
             # Tied values collapse to one row with its count before ranking, so
             # a value held by a third of all users is one row, and each bracket
             # has at most as many distinct values as it spans ranks.

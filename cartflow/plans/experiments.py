@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators import models as M
-from cartflow.operators.aggregates import confusion_cells, purchase_rate_by
+from cartflow.operators.aggregates import confusion_cells
 from cartflow.operators.metrics import roc_auc
 from cartflow.operators.sampling import DEFAULT_SEED, KEY_COLUMN, LEARNING_FRACTIONS, sample_rows, split_rows
 from cartflow.operators.vectors import model_inputs
@@ -118,6 +118,16 @@ def holdout(
         rows.unpersist()
 
 
+def fitted(features: DataFrame, fit: Fit, cols: Sequence[str], seed: int = DEFAULT_SEED) -> PipelineModel:
+    """The model that ``holdout`` fits on its 70%, without scoring the other rows."""
+    rows = prepared(features, cols)
+    train = spread(split_rows(rows, seed=seed, key=_key(rows))[0]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(train, cols)
+    finally:
+        train.unpersist()
+
+
 def holdout_table(ev: Evaluation, spark) -> DataFrame:
     """train_rows, test_rows and auc of one evaluation."""
     return spark.createDataFrame(
@@ -203,22 +213,17 @@ def model_comparison(features_daypart: DataFrame, seed: int = DEFAULT_SEED) -> D
 
 
 def rate_sections(features_daypart: DataFrame) -> DataFrame:
-    """Purchase rate and events by weekend, morning and evening flags, in long form."""
-    parts = []
-    for key in ("is_weekend", "is_morning", "is_evening"):
-        r = purchase_rate_by(features_daypart, key)
-        parts.append(
-            r.select(
-                F.lit(f"purchase_rate_by_{key}").alias("section"),
-                F.lower(F.col(key).cast("string")).alias("item"),
-                F.col("purchase_rate").alias("value"),
-                F.col("events").alias("events"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Purchase rate and events by weekend, morning and evening flags, in long form.
+
+    Events are counted once per combination of the flags; those few rows are
+    then summed up for each flag.
+    """
+    flags = ("is_weekend", "is_morning", "is_evening")
+    label = F.col("label").cast("double")
+    cells = features_daypart.groupBy(*flags).agg(F.sum(label).alias("bought"), F.count(label).alias("labelled"), F.count(F.lit(1)).alias("n"))
+    items = F.array(*(F.struct(F.lit(f"purchase_rate_by_{f}").alias("section"), F.lower(F.col(f).cast("string")).alias("item")) for f in flags))
+    rows = cells.select(F.inline(items), "bought", "labelled", "n")
+    return rows.groupBy("section", "item").agg((F.sum("bought") / F.nullif(F.sum("labelled"), F.lit(0))).alias("value"), F.sum("n").alias("events"))
 
 
 def coefficient_report(features_daypart: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

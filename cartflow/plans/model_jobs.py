@@ -93,14 +93,12 @@ def score_held_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the daypart logistic model in scaled units, by magnitude."""
-    ev = X.holdout(_daypart(spark, data_dir), M.fit_logistic, DAYPART)
-    return M.coefficients(ev.model, DAYPART, spark)
+    return M.coefficients(X.fitted(_daypart(spark, data_dir), M.fit_logistic, DAYPART), DAYPART, spark)
 
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised importances of the daypart tree, largest first."""
-    ev = X.holdout(_daypart(spark, data_dir), M.fit_tree, DAYPART)
-    return M.importances(ev.model, DAYPART, spark)
+    return M.importances(X.fitted(_daypart(spark, data_dir), M.fit_tree, DAYPART), DAYPART, spark)
 
 
 def logistic_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

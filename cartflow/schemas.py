@@ -26,11 +26,6 @@ RAW_COLUMNS = (
     "user_session",
 )
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
-
-# Valid events as a job returns them: raw order, event_time parsed.
-VALID_COLUMNS = RAW_COLUMNS
-
 # Valid events as the partitioned table reads back: event_type last.
 STORED_VALID_COLUMNS = tuple(c for c in RAW_COLUMNS if c != "event_type") + ("event_type",)
 
@@ -41,32 +36,6 @@ STORED_VALID_SCHEMA = T.StructType(
     ]
 )
 
-# Columns the validation rules read; every other column passes through.
-REQUIRED_COLUMNS = ("event_time", "event_type", "product_id", "user_id")
-
-CLEANED_BASIC_COLUMNS = (
-    "event_time",
-    "event_type",
-    "product_id",
-    "price",
-    "user_id",
-    "day_of_week",
-    "is_weekend",
-)
-
-CLEANED_DAYPART_COLUMNS = (
-    "event_time",
-    "event_type",
-    "product_id",
-    "price",
-    "user_id",
-    "day_of_week",
-    "hour_of_day",
-    "is_weekend",
-    "is_morning",
-    "is_evening",
-)
-
 FEATURES_BASIC_COLUMNS = (
     "user_id",
     "product_id",
@@ -79,20 +48,6 @@ FEATURES_BASIC_COLUMNS = (
     "log_price",
 )
 
-FEATURES_DAYPART_COLUMNS = (
-    "user_id",
-    "product_id",
-    "label",
-    "is_weekend",
-    "is_weekend_int",
-    "day_of_week",
-    "hour_of_day",
-    "is_morning",
-    "is_evening",
-    "price",
-    "log_price",
-)
-
 # Model feature sets; the order fixes positions in the feature vector.
 BASIC = ("is_weekend_int", "day_of_week", "hour_of_day", "price", "log_price")
 DAYPART = (

@@ -14,11 +14,6 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Show and read timestamps in UTC. Calendar fields are UTC regardless."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from cartflow.operators.users import approx_quantiles, exact_quantiles, summarize
+from cartflow.operators.users import exact_quantiles, summarize
 
 
 def _lower_quantile(values, p):
@@ -29,16 +29,15 @@ def test_exact_quantiles_match_brute_force(spark):
         assert got["b"][i] == _lower_quantile([r[1] for r in rows], p)
 
 
-def test_approx_quantiles_rank_error(spark):
+def test_approximate_quartiles_rank_error(spark):
     rnd = random.Random(3)
     values = [rnd.random() for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = approx_quantiles(df, ["x"], (0.25, 0.5, 0.75))["x"]
+    rows = {r["statistic"]: r["x"] for r in summarize(df, ["x"]).collect()}
     s = sorted(values)
     n = len(s)
-    for p, q in zip((0.25, 0.5, 0.75), got):
-        assert q in set(values)
-        rank = s.index(q) + 1
+    for p, name in ((0.25, "25%"), (0.5, "50%"), (0.75, "75%")):
+        rank = s.index(rows[name]) + 1
         assert abs(rank - math.ceil(p * n)) <= max(1, 0.0001 * n)
 
 
