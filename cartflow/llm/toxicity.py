@@ -201,8 +201,8 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
         if totals is None or not totals["toxic"]:
             return Lexicon()
         share = min(0.5, totals["toxic"] / (totals["toxic"] + totals["clean"]))
-        least = max(3, 0.02 * totals["toxic"], math.log(counted.count()) / -math.log(share))
-        # Each toxic document holds few terms that reach the share, so few rows come back.
+        least = max(3, math.log(counted.count()) / -math.log(share))
+        # The sample is bounded, and so are the terms that come back.
         kept = counted.where((F.col("term") != "") & (F.col("docs") >= 3) & (F.col("toxic") >= least) & (F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean")))).collect()
         support = {r["term"]: r["toxic"] for r in kept}
         weights = {r["term"]: (r["toxic"] + 1) / (r["toxic"] + r["clean"] + 1.05) for r in kept}

@@ -127,6 +127,13 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     assert score("let us dance") < 0.1 and score('she wrote the word "dunce" here') < 0.5 and score("") < 0.1
 
 
+def test_toxicity_learns_rare_terms(spark):
+    # Invented words: one stands in 6 of 400 abusive texts, another in the rest.
+    rows = [(i, "you zorgh" if i < 6 else "you grubl", 1) for i in range(400)] + [(i, "a kind word for you", 0) for i in range(400, 4000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "key long, text string, toxic int"))
+    assert {"zorgh", "grubl"} <= lexicon.words.keys() and "you" not in lexicon.words
+
+
 def test_quality_learns_a_planted_difference():
     good, bad = (b"the quick brown fox runs home", 1), (b"$$$ %%% ### buy $$$", 0)
     model = quality.train([good, bad] * 40)
