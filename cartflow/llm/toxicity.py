@@ -174,7 +174,8 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
     more, nearly always in toxic ones, and too often for chance, given how many
     terms are tried; a stem counts once for every word that it begins. A stem that
     one word accounts for gives way to that word; a longer stem gives way to a
-    shorter one. Rows without a label are left out; with no toxic rows the
+    shorter one. Words that a stem begins stay terms, since only words may be
+    misspelled. Rows without a label are left out; with no toxic rows the
     lexicon is empty.
     """
     rows = labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), utf8("text").alias("text"), F.xxhash64(F.col("key")).alias("at"))
@@ -212,7 +213,6 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
             own = max((support[w + " "] for w in words if w.startswith(t)), default=0)
             if own < 0.7 * support[t] and not any(t[:k] in stems for k in range(1, len(t))):
                 stems[t] = weights[t]
-        words = {w: x for w, x in words.items() if not any(w[:k] in stems for k in range(1, len(w)))}
         lexicon = Lexicon(words, stems)
         near = Matcher(lexicon)
         is_near = F.udf(lambda t: bool((m := near.match(t[:-1])) and m[1]), "boolean")

@@ -134,6 +134,15 @@ def test_toxicity_learns_rare_terms(spark):
     assert {"zorgh", "grubl"} <= lexicon.words.keys() and "you" not in lexicon.words
 
 
+def test_toxicity_finds_misspelled_words_below_a_stem(spark):
+    # Invented words with a common stem.
+    forms = ["grublon", "grublonly", "grublonity"]
+    rows = [(i, f"you {forms[i % 3]}", 1) for i in range(60)] + [(i, "a kind word for you", 0) for i in range(60, 600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "key long, text string, toxic int"))
+    matcher = toxicity.Matcher(lexicon)
+    assert lexicon.stems and matcher.match("grublonish")[1] == 0 and matcher.match("grablon") == ("grublon", 1)
+
+
 def test_quality_learns_a_planted_difference():
     good, bad = (b"the quick brown fox runs home", 1), (b"$$$ %%% ### buy $$$", 0)
     model = quality.train([good, bad] * 40)
