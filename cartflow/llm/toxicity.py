@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -24,7 +25,10 @@ WORD = re.compile(r"[^\W_]+")
 STEMS = range(4, 8)
 #: Words before a hit that announce someone else's words.
 REPORTING = frozenset("said says called calls wrote writes quote quoted quotes word words term terms reported".split())
-QUOTES = frozenset("\"'“”„«»‘’`")
+#: Opening quotation marks, each with the marks that close it.
+QUOTES = {'"': '"', "'": "'", "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "’": "’", "`": "`'"}
+#: Quotation marks other than apostrophes between two letters.
+MARK = re.compile("(?<![^\\W\\d_])['’]|['’](?![^\\W\\d_])|[\"“”„«»‘`]")
 #: Words on either side of a hit that are looked at.
 CONTEXT = 4
 #: What a hit counts for when it is quoted.
@@ -50,6 +54,25 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 8 else 2
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Places of the opening and the closing mark of every quotation, by closing mark.
+
+    A mark opens before a word and closes after one; guillemets may stand apart.
+    """
+    opened: dict[str, int] = {}
+    found = []
+    for m in MARK.finditer(text):
+        mark, before, after = m[0], text[max(0, m.start() - 1) : m.start()], text[m.end() : m.end() + 1]
+        apart = mark in "«»"
+        start = next((o for o in reversed(opened) if mark in QUOTES[o]), None)
+        if start and (apart or not before.isspace()):
+            found.append((opened.pop(start), m.start()))
+        elif not before.isalnum() and after and (apart or not after.isspace()):
+            opened.pop(mark, None)
+            opened[mark] = m.start()
+    return found
+
+
 class Matcher:
     """The product of a lexicon trie and a Levenshtein automaton, built as it is walked.
 
@@ -138,13 +161,15 @@ class Matcher:
         bad = {w for w in set(words) if self.match(w)}
         if not bad:
             return []
-        out, places = [], list(WORD.finditer(low))
+        out, places, marks = [], list(WORD.finditer(low)), quotations(low)
+        closed = [end for _, end in marks]
         for i, m in enumerate(places):
             if m[0] in bad:
                 before = {x[0] for x in places[max(0, i - CONTEXT) : i]}
-                left = low[places[max(0, i - CONTEXT)].start() - 1 if i > CONTEXT else 0 : m.start()]
-                right = low[m.end() : places[min(len(places) - 1, i + CONTEXT)].end() + 1]
-                quoted = bool(before & REPORTING) or any(q in left and q in right for q in QUOTES)
+                left = places[i - CONTEXT - 1].end() if i > CONTEXT else 0
+                right = places[i + CONTEXT + 1].start() if i + CONTEXT + 1 < len(places) else len(low)
+                around = marks[bisect_left(closed, m.end()) : bisect_right(closed, right)]
+                quoted = bool(before & REPORTING) or any(left <= start < m.start() for start, _ in around)
                 out.append((m[0], *self.match(m[0]), quoted))
         return out
 

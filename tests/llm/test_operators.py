@@ -127,6 +127,16 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     assert score("let us dance") < 0.1 and score('she wrote the word "dunce" here') < 0.5 and score("") < 0.1
 
 
+def test_toxicity_tells_quotations_from_apostrophes():
+    # Made-up sentences around an invented term.
+    matcher = toxicity.Matcher(toxicity.Lexicon(words={"dunce": 0.97}))
+    quoted = lambda text: [h[3] for h in matcher.hits(text)]
+    for text in ["you're such a dunce, don't come back", "l'ami dunce n'est pas", '"so" dunce "there"', "the dogs' dunce of cats' here", 'a "dunce']:
+        assert quoted(text) == [False], text
+    for text in ['a "dunce" here', "it's 'dunce', isn't it", "le « dunce » là", "ein „dunce“ da", "ein »dunce« da", "‘you dunce’", "“dunce.”"]:
+        assert quoted(text) == [True], text
+
+
 def test_toxicity_learns_rare_terms(spark):
     # Invented words: one stands in 6 of 400 abusive texts, another in the rest.
     rows = [(i, "you zorgh" if i < 6 else "you grubl", 1) for i in range(400)] + [(i, "a kind word for you", 0) for i in range(400, 4000)]
