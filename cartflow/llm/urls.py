@@ -71,10 +71,11 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", label
 
     ``rules`` maps a rule to its verdict. URLs that no rule fits are judged by
     boosted trees, trained on ``labelled`` (url, verdict) or, without it, on the
-    rules' own verdicts, with URLs that no rule blocks as examples to allow. At
-    most ``max_rows`` labels are used, those with the smallest hash of their URL. Where all labels agree, so does every verdict;
-    without labels everything is allowed. Columns of ``pages`` named like a
-    result are replaced.
+    URLs that a rule allows or blocks. At most ``max_rows`` labels are used, those
+    with the smallest hash of their URL. Where all of ``labelled`` agree, so does
+    every verdict; without labels, or when all fitting rules agree, the trees have
+    nothing to tell apart and the other URLs are allowed. Columns of ``pages``
+    named like a result are replaced.
     """
     verdict = F.lit(None).cast("string")
     for rule, says in rules.items():
@@ -86,14 +87,14 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", label
 
     rows = parsed(pages.select(F.struct("*").alias("page"), F.col(url).alias("url"))).withColumn("ruled", verdict)
     if labelled is None:
-        known = rows.select("url", "host", "path", F.coalesce("ruled", F.lit("allow")).alias("verdict"))
+        known = rows.where("ruled is not null").select("url", "host", "path", F.col("ruled").alias("verdict"))
     else:
         known = parsed(labelled.select("url", "verdict")).where("verdict is not null").select("url", "host", "path", "verdict")
     known = _lexical(known.orderBy(F.xxhash64("url"), "url").limit(max_rows)).withColumn("label", (F.col("verdict") == "block").cast("double")).persist()
     try:
         counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
         if len(counts) < 2:
-            learned = F.lit("block" if 1.0 in counts else "allow")
+            learned = F.lit("block" if 1.0 in counts and labelled is not None else "allow")
             judged = rows.withColumn("learned", learned)
         else:
             base = counts[1.0] / sum(counts.values())

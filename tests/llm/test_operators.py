@@ -168,6 +168,17 @@ def test_url_rules(spark):
     assert got[2][:3] == got[3][:3] == ("", "", None) and got[4][2] == "org/fr/" and got[5][:3] == ("c.org", "", None)
 
 
+def test_urls_without_a_rule_are_not_examples_to_allow(spark):
+    # Invented links.
+    spam = [f"http://{h}.com/win-{i}-free-{i * 7919}" for h in ("bets", "pill") for i in range(60)]
+    good = [f"http://news.com/about/us/{'abcdefgh'[i % 8]}" for i in range(60)]
+    pages = spark.createDataFrame([(u,) for u in spam + good], "url string")
+    got = {r["url"]: r["verdict"] for r in urls.judged_urls(pages, {"bets.com/": "block", "news.com/": "allow"}).collect()}
+    assert {got[u] for u in spam} == {"block"} and {got[u] for u in good} == {"allow"}
+    got = urls.judged_urls(pages, {"bets.com/": "block"}).where("rule is null").select("verdict").distinct().collect()
+    assert [r["verdict"] for r in got] == ["allow"]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert simhash.drop_near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
