@@ -38,9 +38,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens."""
+    """Each piece of each document with its token ids and its place in sequences of 4096 tokens.
+
+    ``ids`` holds little-endian unsigned 32-bit numbers.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, vocabulary))
+    return packing.pack(packing.token_pieces(docs, vocabulary, ids=True))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartflow.llm import decontamination, embeddings, language_model, packing, personal_data, quality, repeats, simhash, toxicity, urls
 from cartflow.llm.components import components
 
@@ -101,6 +102,13 @@ def test_packing_fills_sequences_without_gaps(docs):
         assert np.frombuffer(whole.ids(text), "<u4").tolist() == whole.whole.encode(text, add_special_tokens=False).ids
 
 
+def test_packed_pieces_carry_their_tokens(spark, docs):
+    whole = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    placed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id = 3"), "").collect()
+    assert [len(r["ids"]) for r in placed] == [4 * r["length"] for r in placed]
+    assert b"".join(r["ids"] for r in placed)[:-4] == whole.ids(made_up_texts()[3])
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 8))
