@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 BLANK = np.zeros(256, bool)
-BLANK[[0, 9, 10, 11, 12, 13, 32]] = True
+BLANK[[9, 10, 11, 12, 13, 32]] = True
 #: Odd multipliers, so that each power has an inverse modulo 2^64.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -40,9 +40,11 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, multi
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_spans(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes other than white space and zero."""
+def word_spans(text: np.ndarray, padded: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes other than white space and, in a ``padded`` text, zero."""
     word = np.zeros(len(text) + 2, bool)
     word[1:-1] = ~BLANK[text]
+    if padded:
+        word[1:-1] &= text != 0
     edges = np.flatnonzero(word[1:] != word[:-1])
     return edges[::2], edges[1::2]

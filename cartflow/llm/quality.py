@@ -57,7 +57,7 @@ def _hashed(parts: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     pad = max(GRAMS)
     text = np.frombuffer(b"".join(p + b"\0" * pad for _, p in parts), np.uint8)
     owner = np.repeat(np.array([i for i, _ in parts]), [len(p) + pad for _, p in parts])
-    starts, ends = word_spans(text)
+    starts, ends = word_spans(text, padded=True)
     words = range_hashes(text, starts, ends)
     again = np.flatnonzero((words[1:] == words[:-1]) & (owner[starts[1:]] == owner[starts[:-1]])) + 1
     shift = np.uint32(32 - BITS)

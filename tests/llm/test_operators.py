@@ -23,6 +23,7 @@ def made_up_texts(seed=1, n=40):
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 4)))
     texts = [" ".join(word() for _ in range(rng.randint(5, 60))) for _ in range(n)]
     texts += [texts[0], texts[1] + "\n" + texts[2], texts[3].replace(" ", "\t"), None, "", "  ", "one", "a b " * 400]
+    texts.append("a \0 c " + max(texts[:40], key=len))  # NUL is part of a word
     return texts
 
 
