@@ -1,16 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every word is a customer of the restaurant of its context, the word before it.
+Every word is a customer of the restaurant of its context, the word before it;
+the end mark is the context of a text's first word.
 A customer who opens a new table there is also a customer of the parent
 restaurant, which all contexts share; whoever opens a table for a dish that
 the parent has never served is an unknown word. Gibbs sampling redraws the
-seating, and the predictive probabilities are averaged over the samples.
+seating, and the numbers of tables are averaged over the samples. All word pairs
+of the corpus are counted and seated, in tasks that each hold whole restaurants.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,17 +19,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from cartflow.llm.hashing import range_hashes
+from cartflow.llm.hashing import MULTIPLIERS, mixed, range_hashes
 from cartflow.llm.tables import stored, utf8
 
-#: Words with at least this share of all words open restaurants as contexts and
-#: have tables there: at most 1,000 words, so a million tables, in any corpus.
-CONTEXT_SHARE = 1e-3
-#: Words with at least this share (at most 100,000) are looked up in memory.
+#: A restaurant with more than this share of all customers (and BRANCH of them) is
+#: seated in branches, so that no task holds much more than others.
+BRANCH_SHARE, BRANCH = 1e-3, 100_000
+#: Words and word pairs with at least this share (at most 100,000 each) are looked up in memory.
 COMMON_SHARE = 1e-5
 DISCOUNT = 0.7
 STRENGTH = 1.0
+SWEEPS, BURN_IN = 8, 3
+#: Rows that are counted or seated at once.
+ROWS = 1 << 20
 SLICE = 1 << 21
 END = b"\n"
 
@@ -112,6 +117,23 @@ def _tokens(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield range_hashes(data, starts, ends), owner
 
 
+def _followed(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(hash of the word before, hash, text number) of every token."""
+    last = range_hashes(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))  # an end mark
+    for codes, owner in _tokens(texts):
+        yield np.concatenate([last, codes[:-1]]), codes, owner
+        last = codes[-1:]
+
+
+def _pair(before: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return mixed(before * np.uint64(MULTIPLIERS[0]) + codes * np.uint64(MULTIPLIERS[1]) + np.uint64(1))
+
+
+@F.arrow_udf(LongType())
+def _pair_key(before: pa.Array, codes: pa.Array) -> pa.Array:
+    return pa.array(_pair(before.to_numpy().view(np.uint64), codes.to_numpy().view(np.uint64)).view(np.int64))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(code, count) of every token of a table with one column of bytes."""
 
@@ -135,107 +157,109 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(count, "code long, count long").groupBy("code").agg(F.sum("count").alias("count")), "language-model-words")
 
 
-def pair_counts(texts: DataFrame, contexts: np.ndarray) -> np.ndarray:
-    """How often each of ``contexts`` (at most 1,000 codes) is followed by each other one."""
-    n = len(contexts)
-    find = Lookup(contexts)
+def pair_counts(texts: DataFrame, large: np.ndarray, branches: np.ndarray) -> DataFrame:
+    """(context, branch, code, count) of every word pair, one restaurant's branch after another.
+
+    The contexts ``large`` have as many branches as ``branches`` says, others one.
+    """
+    find = Lookup(large)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n * n, np.int64)
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def merged() -> pa.RecordBatch:
+            before, codes = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            _, at, n = np.unique(_pair(before, codes), return_index=True, return_counts=True)
+            before, codes = before[at], codes[at]
+            row = find(before)
+            branch = np.where(row >= 0, codes % np.r_[branches, 1][row].astype(np.uint64), 0).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(branch), pa.array(codes.view(np.int64)), pa.array(n.astype(np.int64))], names=["context", "branch", "code", "count"])
+
         for batch in batches:
-            for codes, _ in _tokens(batch.column(0).to_pylist()):
-                row = find(codes).astype(np.int64)
-                both = (row[:-1] >= 0) & (row[1:] >= 0)
-                total += np.bincount(row[:-1][both] * n + row[1:][both], minlength=n * n)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "count"])
-
-    found = texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(n * n, np.int64)
-    total[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return total.reshape(n, n)
-
-
-@dataclass(frozen=True)
-class PitmanYor:
-    """Averaged predictions, as log10 probabilities.
-
-    ``after`` holds those of frequent words after frequent contexts, ``passed``
-    the chance that a context passes a customer on, ``alone`` those of common
-    words in the parent restaurant and ``unknown`` that of a word never seen.
-    ``seats`` is the parent's number of customers.
-    """
+            for before, codes, _ in _followed(batch.column(0).to_pylist()):
+                held.append((before, codes))
+                if sum(len(h[0]) for h in held) >= 4 * ROWS:
+                    yield merged()
+        if held:
+            yield merged()
 
-    after: np.ndarray
-    passed: np.ndarray
-    alone: np.ndarray
-    unknown: float
-    seats: float
+    found = texts.mapInArrow(count, "context long, branch int, code long, count long").repartition("context", "branch")
+    return found.groupBy("context", "branch", "code").agg(F.sum("count").alias("count")).sortWithinPartitions("context", "branch")
 
 
-def gibbs(pairs: np.ndarray, common: np.ndarray, rare: int, rare_words: int, sweeps: int = 8, burn_in: int = 3, seed: int = 3) -> PitmanYor:
-    """Sample seatings and average their predictions.
+def _seat_contexts(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seat whole restaurants: (context, code, count, tables, laid), ``laid`` being all tables of the branch.
 
-    ``common`` counts the common words, those of ``pairs`` first; ``rare``
-    customers belong to ``rare_words`` other words, which keep one table each.
+    Meanwhile the parent's chances are the words' shares of the corpus; words
+    that are not looked up in memory have their average share.
     """
-    rng = np.random.default_rng(seed)
-    n = len(pairs)
-    tables, parent_tables = np.minimum(pairs, 1), np.minimum(common, 1)
-    follow = common[:n]  # customers of each context's restaurant
-    after, passed, alone, unknown, seats = np.zeros((n, n)), np.zeros(n), np.zeros(len(common)), 0.0, 0.0
-    weight = 1 / (sweeps - burn_in)
-    chance = common / max(1, common.sum() + rare)
-    for sweep in range(sweeps):
-        laid = tables.sum(1) + follow - pairs.sum(1)  # other words always go on to the parent
-        opening = (STRENGTH + DISCOUNT * laid)[:, None] * chance[None, :n]
-        tables = _seat(pairs.ravel(), opening.ravel(), DISCOUNT, rng).reshape(n, n)
-        customers = common.copy()
-        customers[:n] += (tables - pairs).sum(0)
-        total = customers.sum() + rare
-        dishes = len(common) + rare_words
-        parent_tables = _seat(customers, np.full(len(common), (STRENGTH + DISCOUNT * dishes) / max(1, dishes)), DISCOUNT, rng)
-        chance = (customers - DISCOUNT * parent_tables) / (STRENGTH + total)
-        if sweep >= burn_in:
-            on = (STRENGTH + DISCOUNT * tables.sum(1) + follow - pairs.sum(1)) / (STRENGTH + follow)
-            after += weight * ((pairs - DISCOUNT * tables) / (STRENGTH + follow)[:, None] + on[:, None] * chance[None, :n])
-            passed += weight * on
-            alone += weight * chance
-            unknown += weight * (STRENGTH + DISCOUNT * (parent_tables.sum() + rare_words)) / (STRENGTH + total)
-            seats += weight * (STRENGTH + total)
-    return PitmanYor(np.log10(after), np.log10(passed), np.log10(alone), float(np.log10(unknown)), seats)
+    find, chances, large, branches = shared.value
+    rng = np.random.default_rng([3, TaskContext.get().partitionId()])
+
+    def seated(context: np.ndarray, branch: np.ndarray, code: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        group = np.cumsum(np.r_[False, (context[1:] != context[:-1]) | (branch[1:] != branch[:-1])])
+        whole = np.r_[branches, 1][large(context.view(np.uint64))]  # branches have about as many tables each
+        tables, mean = np.ones(len(code), np.int64), np.zeros(len(code))
+        many = np.flatnonzero(count > 1)
+        chance = chances[find(code[many].view(np.uint64))]
+        for sweep in range(SWEEPS):
+            laid = np.bincount(group, tables)[group[many]] * whole[many]
+            tables[many] = _seat(count[many], (STRENGTH + DISCOUNT * laid) * chance, DISCOUNT, rng)
+            if sweep >= BURN_IN:
+                mean += tables / (SWEEPS - BURN_IN)
+        columns = (context, code, count, mean.astype(np.float32), np.bincount(group, mean)[group])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "code", "count", "tables", "laid"])
+
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        held.append([c.to_numpy() for c in batch.columns])
+        if sum(len(h[0]) for h in held) >= ROWS:
+            rows = [np.concatenate(x) for x in zip(*held)]
+            same = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])
+            cut = len(same) - int(same.sum())  # the last restaurant may go on
+            held = [[r[cut:] for r in rows]]
+            if cut:
+                yield seated(*(r[:cut] for r in rows))
+    if held:
+        yield seated(*(np.concatenate(x) for x in zip(*held)))
+
+
+def _seat_parent(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the parent restaurant's tables for each word, whose customers are the last column."""
+    rng = np.random.default_rng([5, TaskContext.get().partitionId()])
+    for batch in batches:
+        customers = np.rint(batch.column(batch.num_columns - 1).to_numpy()).astype(np.int64)
+        opening = np.full(len(customers), (STRENGTH + DISCOUNT * words) / words)
+        tables = sum(_seat(customers, opening, DISCOUNT, rng) for _ in range(SWEEPS - BURN_IN)) / (SWEEPS - BURN_IN)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables, pa.float64())], names=[*batch.schema.names, "tables"])
 
 
 def _judge(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores without the rare words, which are listed for a join with their counts."""
-    model, find, times = shared.value
-    contexts = len(model.passed)
+    """Scores without the rare words and pairs, which are listed for a join with their values."""
+    find, bases, values = shared.value
     first = TaskContext.get().partitionId() << 40
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch = whole.slice(start, 1000)
             n = batch.num_rows
             tokens, known, base, score, rare, owners = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n), np.zeros(n), [], []
-            for codes, owner in _tokens(batch.column(1).to_pylist()):
-                row = find(codes)
-                seen = row >= 0
-                before = np.r_[-1, row[:-1]]
-                context = (before >= 0) & (before < contexts)
-                value = np.where(seen, model.alone[row], 0.0) if len(model.alone) else np.zeros(len(row))
-                value[context] += model.passed[before[context]]
-                both = context & seen & (row < contexts)
-                value[both] = model.after[before[both], row[both]]
-                score += np.bincount(owner, value, n)
+            for before, codes, owner in _followed(batch.column(1).to_pylist()):
                 tokens += np.bincount(owner, minlength=n)
-                known += np.bincount(owner[seen], minlength=n)
-                base += np.bincount(owner[seen], np.log10(times[row[seen]] + 1.0), n)
-                rare.append(codes[~seen])
-                owners.append(owner[~seen])
+                for keys, is_word in ((codes, True), (_pair(before, codes), False)):
+                    row = find(keys)
+                    seen = row >= 0
+                    score += np.bincount(owner[seen], values[row[seen]], n)
+                    if is_word:
+                        known += np.bincount(owner[seen], minlength=n)
+                        base += np.bincount(owner[seen], bases[row[seen]], n)
+                    rare.append(keys[~seen])
+                    owners.append(owner[~seen])
             order = np.argsort(owners := np.concatenate(owners), kind="stable")
             ends = np.searchsorted(owners[order], np.arange(n + 1)).astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)[order].view(np.int64)))
+            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(first, first + n)), batch.column(0), *map(pa.array, (tokens, known, base, score)), words],
+                [pa.array(np.arange(first, first + n)), batch.column(0), *map(pa.array, (tokens, known, base, score)), keys],
                 names=["at", "doc_id", "n_tokens", "n_known", "base", "score", "rare"],
             )
             first += n
@@ -256,25 +280,54 @@ def language_model_scores(docs: DataFrame, learn: str, id: str = "doc_id", text:
     texts = rows.where("learn").select("text")
     counts = word_counts(texts)
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    common = counts.where(F.col("count") >= max(1, COMMON_SHARE * total["n"])).orderBy(F.desc("count"), "code").toArrow()
+    least = max(1, COMMON_SHARE * total["n"])
+    common = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "code").toArrow()
     codes, times = common["code"].to_numpy().view(np.uint64), common["count"].to_numpy()
-    contexts = int((times >= CONTEXT_SHARE * total["n"]).sum())
-    pairs = pair_counts(texts, codes[:contexts]) if contexts else np.zeros((0, 0), np.int64)
-    model = gibbs(pairs, times.astype(np.int64), int(total["n"] - times.sum()), int(total["words"] - len(times)))
-    shared = docs.sparkSession.sparkContext.broadcast((model, Lookup(codes), times))
+    size = max(BRANCH, BRANCH_SHARE * total["n"])
+    large = codes[times > size]
+    branches = np.ceil(times[: len(large)] / size).astype(np.int64)
+    rare_share = (total["n"] - times.sum()) / max(1, total["words"] - len(times))
+    chances = np.r_[times, rare_share] / max(1, total["n"])  # the last one is found for words not in memory
+    context = docs.sparkSession.sparkContext
+    seating = context.broadcast((Lookup(codes), chances, Lookup(large), branches))
+    seated = pair_counts(texts, large, branches).mapInArrow(partial(_seat_contexts, seating), "context long, code long, count long, tables float, laid double")
+    seated = stored(seated, "language-model-tables")
+
+    laid = seated.groupBy(F.col("context").alias("code")).agg(F.sum("tables").alias("laid"))
+    customers = seated.groupBy("code").agg(F.sum("tables").alias("customers"))
+    words = counts.join(laid, "code").join(customers, "code").select("code", "count", "laid", "customers")
+    words = stored(words.mapInArrow(partial(_seat_parent, total["words"]), "code long, count long, laid double, customers double, tables double"), "language-model-parent")
+    parent = words.agg(F.coalesce(F.sum("customers"), F.lit(0.0)).alias("customers"), F.coalesce(F.sum("tables"), F.lit(0.0)).alias("tables")).first()
+    seats = STRENGTH + parent["customers"]
+    unknown = float(np.log10((STRENGTH + DISCOUNT * parent["tables"]) / seats))
+
+    # A word's probability is that of being passed on by its context and served by the parent, times
+    # a gain if the pair is known. Every word is a context once, so both factors are summed by word.
+    alone = (F.col("customers") - DISCOUNT * F.col("tables")) / seats
+    passed = (STRENGTH + DISCOUNT * F.col("laid")) / (STRENGTH + F.col("count"))
+    of_words = words.select(F.col("code").alias("key"), "count", F.lit(1).alias("word"), F.log10(alone * passed).alias("value"))
+    whole = F.broadcast(laid.join(F.broadcast(docs.sparkSession.createDataFrame([(int(c),) for c in large.view(np.int64)], "code long")), "code").select(F.col("code").alias("context"), F.col("laid").alias("whole")))
+    pairs = seated.join(whole, "context", "left").join(words.select("code", alone.alias("alone")), "code")
+    gain = (F.col("count") - DISCOUNT * F.col("tables")) / ((STRENGTH + DISCOUNT * F.coalesce("whole", "laid")) * F.col("alone"))
+    of_pairs = pairs.select(_pair_key("context", "code").alias("key"), "count", F.lit(0).alias("word"), F.log10(1 + gain).alias("value"))
+    table = stored(of_words.unionByName(of_pairs), "language-model-values")
+    frequent = table.where(F.col("count") >= least).toArrow()
+    lookup = Lookup(frequent["key"].to_numpy().view(np.uint64))
+    shared = context.broadcast((lookup, np.log10(frequent["count"].to_numpy() + 1.0), frequent["value"].to_numpy()))
 
     schema = f"at long, doc_id {rows.dtypes[0][1]}, n_tokens long, n_known long, base double, score double, rare array<long>"
     judged = stored(rows.select("doc_id", "text").mapInArrow(partial(_judge, shared), schema), "language-model-scores")
-    # Each rare word has a small share of all words, so no key of this join is large.
-    rare = judged.select("at", F.explode("rare").alias("code")).join(counts, "code").groupBy("at").agg(
-        F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_base"), F.sum(F.log10((F.col("count") - DISCOUNT) / model.seats)).alias("more_score")
+    # Each rare word or pair has a small share of all, so no key of this join is large.
+    rare = judged.select("at", F.explode("rare").alias("key")).join(table.where(F.col("count") < least), "key").groupBy("at").agg(
+        F.sum("word").alias("more"), F.sum(F.col("word") * F.log10(F.col("count") + 1.0)).alias("more_base"), F.sum("value").alias("more_score")
     )
     more = lambda name: F.coalesce(name, F.lit(0))
-    return judged.withColumn("rare", F.size("rare")).join(rare, "at", "left").select(
+    known = F.col("n_known") + more("more")
+    return judged.join(rare, "at", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + more("more")).alias("n_known"),
+        known.alias("n_known"),
         F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("base") + more("more_base") - F.col("n_tokens") * float(np.log10(total["n"] + total["words"] + 1))).alias("base_score"),
-        (F.col("score") + more("more_score") + (F.col("rare") - more("more")) * model.unknown).alias("score"),
+        (F.col("score") + more("more_score") + (F.col("n_tokens") - known) * unknown).alias("score"),
     )

@@ -128,6 +128,15 @@ def test_language_model_base_score(docs):
     assert {r["n_tokens"] for r in rows if r["doc_id"] in (43, 44, 45)} == {1}
 
 
+def test_language_model_learns_rare_pairs(spark):
+    # Made-up words; each of xa, xb and xc stands in 3 of 6,000 places.
+    filler = [(i, " ".join(f"w{(i * 40 + k) % 1999}" for k in range(40))) for i in range(150)]
+    rows = [*filler, *((200 + i, "xa xb") for i in range(3)), *((300 + i, "w1 xc") for i in range(3)), (900, "xa xb"), (901, "xa xc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model.language_model_scores(docs, learn="doc_id < 900").collect()}
+    assert got[900]["score"] > got[901]["score"] + 1 and got[900]["base_score"] == pytest.approx(got[901]["base_score"])
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     # An invented lexicon.
     matcher = toxicity.Matcher(toxicity.Lexicon(words={"blockhead": 0.97, "dunce": 0.97}, stems={"grubl": 0.97}, innocent=frozenset({"dance"})))
