@@ -31,23 +31,33 @@ BASE = {
     "card": (r"[0-9](?:[ -]?+[0-9])++", "[0-9][ -]?[0-9]"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "\\+[0-9]"),
 }
+#: National telephone numbers: North American, French, Spanish (two groupings) and German.
+NATIONAL = (
+    r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9](?:[ .-][0-9]{2}){4}",
+    r"[6-9][0-9]{2}(?:[ .-][0-9]{3}){2}",
+    r"[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}",
+    r"\(?0[1-9][0-9]{1,3}\)?[ /-][0-9]{2,8}(?:[ -][0-9]{2,4}){0,3}",
+)
 LOOSE = {
     "name": (r"(?<![\p{L}])\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++(?![\p{L}])", r"\p{Lu}\p{Ll}++ \p{Lu}"),
-    "local_phone": (r"(?<![0-9+.(-]|\+[0-9]{1,3}[ .-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"[0-9]{3}[ .-][0-9]{4}"),
+    "local_phone": (rf"(?<![0-9+.(-]|\+[0-9]{{1,3}}[ .-])(?:{'|'.join(NATIONAL)})(?![0-9])", r"[0-9]\)?[ ./-][0-9]{2}"),
     "secret": (r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+", r"[A-Za-z0-9_-]{20}"),
 }
 KINDS = [*BASE, *LOOSE]
-#: Common given names.
+#: Common given names; those that follow titles in the documents join them.
 GIVEN_NAMES = (
     "Anna Maria Peter John James Mary Robert Patricia Michael Linda David Elizabeth William Barbara Richard Susan Thomas Sarah "
     "Hans Klaus Ursula Wolfgang Monika Jean Pierre Marie Claude Sophie Jacques Carlos Carmen Juan José Luis Lucia Pablo Elena"
 ).split()
 #: Words of titles, places and organisations that look like names.
 NOT_NAMES = "License Licence University Street Public General Commons Creative Apache Institute Company City Road North South East West The".split()
+#: Titles before a name, and how often a given name must follow one to be learned.
+TITLE, TITLED = r"(?i)\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|señor|señora)[.]?\s*$", 3
 #: Words that announce each kind of candidate.
 CUES = {
     "name": r"(?i)(?:\b(?:mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|señor|señora|dear|contact|name|by)[.:]?\s*)$",
-    "local_phone": r"(?i)(?:\b(?:tel|phone|telephone|call|fax|mobile|cell|number)\b.{0,12})$",
+    "local_phone": r"(?i)(?:\b(?:tel|phone|telephone|telefon|handy|tél|téléphone|teléfono|móvil|call|fax|mobile|cell|number)\b.{0,12})$",
     "secret": r"(?i)(?:token|key|secret|password|passwd|credential|auth)\w*\s*[=:]?\s*[\"']?$",
 }
 BEFORE = 32  # characters before a candidate that labelers see
@@ -83,6 +93,7 @@ def _valid(kind: Column, match: Column) -> Column:
         F.when(kind == KINDS.index("ip"), ip)
         .when(kind == KINDS.index("card"), F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False))
         .when(kind == KINDS.index("phone"), F.length(digits).between(8, 15))
+        .when(kind == KINDS.index("local_phone"), F.length(digits).between(9, 12))
         .otherwise(True)
     )
 
@@ -96,7 +107,7 @@ def _votes(kind: Column, match: Column, before: Column) -> dict[str, Column]:
     mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     form = (
         F.when(is_name, F.when(F.size(words) > 3, -1).otherwise(0))
-        .when(is_phone, F.when(match.rlike(r"^(?:\([0-9]{3}\) |[0-9]{3}([.-]))[0-9]{3}[.-][0-9]{4}$"), 1).otherwise(0))
+        .when(is_phone, F.when(match.rlike(r"^(?:\([0-9]{3}\) |[0-9]{3}([.-]))[0-9]{3}[.-][0-9]{4}$|^\(?0[1-9]"), 1).otherwise(0))
         .when(is_secret, F.when(hexadecimal & mixed, 1).when(~mixed, -1).otherwise(0))
     )
     known = F.when(is_name, F.when(F.arrays_overlap(words, F.array(*map(F.lit, NOT_NAMES))), -1).when(F.element_at(words, 1).isin(GIVEN_NAMES), 1).otherwise(0)).when(
@@ -169,6 +180,13 @@ def _classified(candidates: DataFrame) -> DataFrame:
     return candidates.join(F.broadcast(decided), features)
 
 
+def _with_learned_names(candidates: DataFrame) -> DataFrame:
+    """``candidates`` whose gazetteer vote also knows the given names that follow titles."""
+    learned = candidates.where("titled and by_gazetteer = 0").groupBy("given").count().where(F.col("count") >= TITLED).select("given", F.lit(1).alias("learned"))
+    vote = F.when((F.col("by_gazetteer") == 0) & F.col("learned").isNotNull(), 1).otherwise(F.col("by_gazetteer"))
+    return candidates.join(learned, "given", "left").withColumn("by_gazetteer", vote)
+
+
 def personal_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(``keep``, at, spans) for every row of ``docs``, whose columns include at.
 
@@ -189,10 +207,12 @@ def personal_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
         *(v.cast("int").alias(name) for name, v in _votes(kind, match, before).items()),
         F.when(size < 12, 0).when(size < 32, 1).otherwise(2).alias("long"),
         F.when(match.rlike("[0-9].*[0-9]"), 1).otherwise(0).alias("digits"),
+        F.when(kind == KINDS.index("name"), F.substring_index(match, " ", 1)).alias("given"),
+        before.rlike(TITLE).alias("titled"),
     )
     rows = stored(rows, "personal-data")
     sure = rows.where(f"kind < {len(BASE)}").select(*keep, "at", "kind", "start", "end")
-    loose = _classified(rows.where(f"kind >= {len(BASE)}")).where("personal").select(*keep, "at", "kind", "start", "end")
+    loose = _classified(_with_learned_names(rows.where(f"kind >= {len(BASE)}"))).where("personal").select(*keep, "at", "kind", "start", "end")
     span = F.when(F.col("kind") >= 0, F.struct("kind", "start", "end"))
     grouped = sure.unionByName(loose).groupBy("at").agg(*(F.first(c).alias(c) for c in keep), F.array_sort(F.collect_list(span)).alias("spans"))
     names = F.array(*map(F.lit, KINDS))

@@ -92,6 +92,15 @@ def test_personal_data(spark):
     assert masked[1]["text"].startswith("é😀 <email> <ip> 999.1.1.1, <card> <phone> Mr. ") and masked[2]["text"] is None and masked[2]["mark"] == "y"
 
 
+def test_personal_data_learns_names_and_national_numbers(spark):
+    # Invented people and numbers.
+    texts = [f"we met Mrs. Emily {n} there" for n in ("Stone", "Baker", "Marsh", "Field")] * 5 + ["then Emily Clark left", "then Green Apples fell"]
+    texts += ["Telefon: 030 1234567", "tél. 01 23 45 67 89", "teléfono 912 345 678", "call 555-123-4567"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    masked = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()][20:]
+    assert masked == ["then <name> left", "then Green Apples fell", "Telefon: <local_phone>", "tél. <local_phone>", "teléfono <local_phone>", "call <local_phone>"]
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     placed = packing.pack(packing.token_pieces(docs, vocabulary, most=64), capacity=64).toPandas()
