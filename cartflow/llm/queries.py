@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import decontamination, embeddings, language_model, packing, personal_data, quality, repeats, simhash, toxicity, urls
+from cartflow.llm import decontamination, embeddings, fill_in_middle, language_model, packing, personal_data, quality, repeats, simhash, top_products, toxicity, urls, whitening
 from cartflow.llm.tables import hashed_remainder, read_table
 
 #: Labelled documents of this fold are never learned from.
@@ -101,3 +101,22 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier documents."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), size=13, with_text=False)
+
+
+def fill_in_middle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and reordered for fill-in-the-middle training, as lengths and digests."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), seed=1)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(fill_in_middle.restored_text("output", "form")).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight directions of most variance, scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whitening.whole_numbers("embedding", scale=1024, offset=100_000).alias("vector"))
+    return whitening.whitened(vectors, components=8)
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whitening.whole_numbers("embedding", scale=64).alias("vector"))
+    return top_products.top_products(vectors, "vec_id % 20 = 0", k=20)

@@ -32,3 +32,8 @@ def utf8(column: str):
 def hashed_remainder(column: str, divisor: int):
     """The CRC-32 of a key written as text, modulo ``divisor``: a stable fold number."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def finite(vector: str):
+    """True for arrays that hold neither nulls nor NaN nor infinite components; never null."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
