@@ -38,7 +38,8 @@ EXACT = 2.0**53
 
 def rotation(sample: np.ndarray) -> np.ndarray:
     """Right singular vectors of a sample, those of the largest singular values first."""
-    return np.linalg.svd(sample / max(1.0, np.abs(sample).max(initial=0)), full_matrices=True)[2].T
+    triangle = np.linalg.qr(sample / max(1.0, np.abs(sample).max(initial=0)), mode="r")
+    return np.linalg.svd(triangle)[2].T
 
 
 class Side:
