@@ -26,7 +26,7 @@ STRIP = 1 << 19
 #: Components of the longest vectors of all, which every query meets first.
 HEAD = 1 << 17
 #: Vectors compared at once.
-BLOCK = 1_024
+BLOCK = 512
 #: Vectors that the rotation is fitted to. Any rotation gives the same result.
 SAMPLE = 10_000
 #: Shares of the dimensions after which partial sums are checked.

@@ -13,18 +13,16 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.tables import utf8
+from cartflow.llm.tables import stored, utf8
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = range(4, 8)
-#: Words before a hit that announce someone else's words.
-REPORTING = frozenset("said says called calls wrote writes quote quoted quotes word words term terms reported".split())
 #: Opening quotation marks, each with the marks that close it.
 QUOTES = {'"': '"', "'": "'", "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "’": "’", "`": "`'"}
 #: Quotation marks other than apostrophes between two letters.
@@ -33,6 +31,10 @@ MARK = re.compile("(?<![^\\W\\d_])['’]|['’](?![^\\W\\d_])|[\"“”„«»
 CONTEXT = 4
 #: What a hit counts for when it is quoted.
 QUOTED = 0.4
+#: Labelled documents that must show a word before terms they use innocently.
+WITNESSES = 3
+#: Texts judged at once, and automaton states kept.
+TEXTS, STATES = 256, 50_000
 #: Chance of abuse in a document without any hit.
 FLOOR = 0.02
 
@@ -44,14 +46,18 @@ class Lexicon:
     words: dict[str, float] = field(default_factory=dict)
     stems: dict[str, float] = field(default_factory=dict)
     #: Chance that a near miss of a term is abuse.
-    misspelled: float = 0.7
+    misspelled: float = 0.68
     #: Words that look like a misspelled term but stand in clean documents.
     innocent: frozenset[str] = frozenset()
+    #: How many of those words lie near each term.
+    neighbours: dict[str, int] = field(default_factory=dict)
+    #: What a hit counts for after a word that announces someone else's words.
+    reporting: dict[str, float] = field(default_factory=dict)
 
 
 def allowed_edits(term: str) -> int:
     """How many edits a misspelled form may be away from its term."""
-    return 0 if len(term) < 5 else 1 if len(term) < 8 else 2
+    return 0 if len(term) < 4 else 1 if len(term) < 8 else 2
 
 
 def quotations(text: str) -> list[tuple[int, int]]:
@@ -78,8 +84,7 @@ class Matcher:
 
     A state is the set of trie nodes a word may have led to, each with the
     edits spent. States and their transitions are kept, so a word costs one
-    look-up a character and most words end in the dead state early. The first
-    letter of a misspelled form must be right.
+    look-up a character and most words end in the dead state early.
     """
 
     def __init__(self, lexicon: Lexicon):
@@ -91,6 +96,7 @@ class Matcher:
         for entries, ends in ((lexicon.words, self.term), (lexicon.stems, self.stem)):
             for entry in sorted(entries):
                 node, edits = 0, allowed_edits(entry) if ends is self.term else 0
+                self.most[0] = max(self.most[0], edits)
                 for c in entry:
                     if c not in self.children[node]:
                         self.children[node][c] = len(self.children)
@@ -103,6 +109,7 @@ class Matcher:
                 ends[node] = entry
         self.steps: dict[tuple, dict[str, tuple]] = {}
         self.known: dict[str, tuple[str, int] | None] = {}
+        self.start = self._closed({0: 0})
 
     def _closed(self, found: dict[int, int]) -> tuple:
         """``found`` (node to edits) with the nodes reached by skipping letters of a term."""
@@ -130,32 +137,35 @@ class Matcher:
         """The nearest term for ``word`` and its distance, or None."""
         if word in self.known:
             return self.known[word]
-        best = None
-        node = self.children[0].get(word[0]) if word else None
-        if node is not None:
-            state = self._closed({node: 0})
-            for c in word[1:]:
-                if exact := next((self.stem[n] for n, spent in state if not spent and self.stem[n]), None):
-                    best = (exact, 0)
-                    break
-                steps = self.steps.setdefault(state, {})
-                state = steps[c] if c in steps else steps.setdefault(c, self._step(state, c))
-                if not state:
-                    break
-            else:
-                ends = [(spent, self.term[n]) for n, spent in state if self.term[n] and spent <= allowed_edits(self.term[n])]
-                if ends:
-                    spent, term = min(ends)
-                    best = (term, spent)
+        best, node, state = None, 0, self.start
+        for c in word:
+            # A stem must be spelled right, so one path through the trie is enough to follow.
+            if node >= 0 and self.stem[node]:
+                best, state = (self.stem[node], 0), ()
+                break
+            node = self.children[node].get(c, -1) if node >= 0 else -1
+            steps = self.steps.setdefault(state, {})
+            state = steps[c] if c in steps else steps.setdefault(c, self._step(state, c))
+            if not state:
+                break
+        ends = [(spent, self.term[n]) for n, spent in state if self.term[n] and spent <= allowed_edits(self.term[n])]
+        if ends:
+            spent, term = min(ends)
+            best = (term, spent)
         if best and best[1] and word in self.lexicon.innocent:
             best = None
         if len(self.known) >= 400_000:
             self.known.clear()
+        if len(self.steps) >= STATES:
+            self.steps.clear()
         self.known[word] = best
         return best
 
-    def hits(self, text: str) -> list[tuple[str, str, int, bool]]:
-        """(word, term, edits, quoted) for every hit of a whole text, in order."""
+    def hits(self, text: str) -> list[tuple[str, str, int, float, list[str]]]:
+        """(word, term, edits, weight, words before it) for every hit of a whole text, in order.
+
+        The weight is below one for a hit that is quoted or reported.
+        """
         low = text.lower()
         words = WORD.findall(low)
         bad = {w for w in set(words) if self.match(w)}
@@ -165,21 +175,27 @@ class Matcher:
         closed = [end for _, end in marks]
         for i, m in enumerate(places):
             if m[0] in bad:
-                before = {x[0] for x in places[max(0, i - CONTEXT) : i]}
+                before = [x[0] for x in places[max(0, i - CONTEXT) : i]]
                 left = places[i - CONTEXT - 1].end() if i > CONTEXT else 0
                 right = places[i + CONTEXT + 1].start() if i + CONTEXT + 1 < len(places) else len(low)
                 around = marks[bisect_left(closed, m.end()) : bisect_right(closed, right)]
-                quoted = bool(before & REPORTING) or any(left <= start < m.start() for start, _ in around)
-                out.append((m[0], *self.match(m[0]), quoted))
+                quoted = any(left <= start < m.start() for start, _ in around)
+                reported = min((self.lexicon.reporting.get(b, 1.0) for b in before), default=1.0)
+                out.append((m[0], *self.match(m[0]), min(reported, QUOTED if quoted else 1.0), before))
         return out
 
-    def score(self, hits: Iterable[tuple[str, str, int, bool]]) -> float:
-        """Chance that at least one hit is abuse; each distinct word counts once."""
+    def score(self, hits: Iterable[tuple[str, str, int, float, list[str]]]) -> float:
+        """Chance that at least one hit is abuse; each distinct word counts once.
+
+        A near miss counts for less the more innocent words lie near its term. For a
+        term of four letters it counts as if it had one more edit.
+        """
         clean, best = 1 - FLOOR, {}
-        for word, term, edits, quoted in hits:
-            weight = self.lexicon.misspelled**edits if edits else 1.0
+        for word, term, edits, weight, _ in hits:
+            if edits:
+                weight *= (self.lexicon.misspelled * 2 / (2 + self.lexicon.neighbours.get(term, 0))) ** (edits + (len(term) < 5))
             weight *= self.lexicon.words.get(term) or self.lexicon.stems.get(term, 0)
-            best[word] = max(best.get(word, 0), weight * (QUOTED if quoted else 1))
+            best[word] = max(best.get(word, 0), weight)
         for weight in best.values():
             clean *= 1 - weight
         return 1 - clean
@@ -200,8 +216,9 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
     terms are tried; a stem counts once for every word that it begins. A stem that
     one word accounts for gives way to that word; a longer stem gives way to a
     shorter one. Words that a stem begins stay terms, since only words may be
-    misspelled. Rows without a label are left out; with no toxic rows the
-    lexicon is empty.
+    misspelled. Words that stand before hits in clean documents, and hardly ever
+    in toxic ones, are learned as announcing a quotation, whatever the language.
+    Rows without a label are left out; with no toxic rows the lexicon is empty.
     """
     rows = labelled.where("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), utf8("text").alias("text"), F.xxhash64(F.col("key")).alias("at"))
     sample = rows.orderBy("at").limit(max_rows).repartition(F.col("at"))
@@ -242,11 +259,33 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
         near = Matcher(lexicon)
         is_near = F.udf(lambda t: bool((m := near.match(t[:-1])) and m[1]), "boolean")
         clean = counted.where("clean > 0 and term like '% '").where(is_near("term")).select("term")
-        return Lexicon(words, stems, innocent=frozenset(r["term"][:-1] for r in clean.collect()))
+        innocent = frozenset(r["term"][:-1] for r in clean.collect())
+        lexicon = Lexicon(words, stems, innocent=innocent, neighbours=dict(Counter(near.match(word)[0] for word in innocent)))
+        return replace(lexicon, reporting=_reporting_words(sample, lexicon))
     finally:
         counted.unpersist()
 
 
+def _reporting_words(sample: DataFrame, lexicon: Lexicon) -> dict[str, float]:
+    """What a hit counts for after each word that mostly precedes hits in clean documents.
+
+    Every document counts a word once. The weight is the share of toxic
+    documents among those where the word precedes a hit, with one added to both kinds.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, seen = Matcher(lexicon), (Counter(), Counter())
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen[toxic > 0].update({word for hit in matcher.hits(text.decode("utf-8", "replace")) if not hit[2] for word in hit[4]})
+        words = list(seen[0].keys() | seen[1].keys())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in seen)], names=["word", "clean", "toxic"])
+
+    found = sample.select("toxic", "text").mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    weight = (F.col("toxic") + 1) / (F.col("clean") + F.col("toxic") + 2)
+    return {r["word"]: r["weight"] for r in found.where(F.col("clean") >= WITNESSES).select("word", weight.alias("weight")).where(F.col("weight") < QUOTED).collect()}
+
+
 def toxicity(text: str, lexicon: Lexicon) -> Column:
     """Struct column (score, terms) for a text column, read whole.
 
@@ -260,16 +299,33 @@ def toxicity(text: str, lexicon: Lexicon) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         matcher = made[0] if made else made.append(Matcher(lexicon)) or made[0]
         scores, terms = [], []
-        for t in texts.to_pylist():
-            hits = matcher.hits(t.decode("utf-8", "replace"))
-            scores.append(matcher.score(hits))
-            terms.append([h[0] for h in hits])
+        for start in range(0, len(texts), TEXTS):
+            for t in texts.slice(start, TEXTS).to_pylist():
+                hits = matcher.hits(t.decode("utf-8", "replace"))
+                scores.append(matcher.score(hits))
+                terms.append([h[0] for h in hits])
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(terms, pa.list_(pa.string()))], names=["score", "terms"])
 
     return judge(utf8(text))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more; all columns stay."""
-    scored = docs.select(F.struct("*").alias("row"), toxicity(text, lexicon)["score"].alias("score"))
-    return scored.where(F.col("score") < threshold).select("row.*")
+    """``docs`` without the rows that score ``threshold`` or more; all columns stay.
+
+    Rows with a null or an empty text stay, and repeated rows stay or go
+    together. Only digests of rejected texts are gathered; the rows themselves
+    never pass through Python.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(lexicon)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                bad = [matcher.score(matcher.hits(t.decode("utf-8", "replace"))) >= threshold for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(bad, pa.bool_()))], names=["digest"])
+
+    texts = docs.where(F.length(text) > 0).select(F.md5(text).alias("digest"), utf8(text).alias("text"))
+    rejected = stored(texts.mapInArrow(judge, "digest string").distinct(), "toxicity")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(rejected, F.md5(F.col("row")[text]) == F.col("digest"), "left_anti").select("row.*")

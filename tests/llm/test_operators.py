@@ -152,12 +152,13 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     score = lambda text: matcher.score(matcher.hits(text))
     assert score("you blokhead") > 0.5 and score("such a dunze") > 0.5 and score("grublination") > 0.5
     assert score("let us dance") < 0.1 and score('she wrote the word "dunce" here') < 0.5 and score("") < 0.1
+    assert score("you xlockhead") > 0.5 and score("you lockhead") > 0.5 and score("in other words you are a dunce") > 0.5
 
 
 def test_toxicity_tells_quotations_from_apostrophes():
     # Made-up sentences around an invented term.
     matcher = toxicity.Matcher(toxicity.Lexicon(words={"dunce": 0.97}))
-    quoted = lambda text: [h[3] for h in matcher.hits(text)]
+    quoted = lambda text: [h[3] < 1 for h in matcher.hits(text)]
     for text in ["you're such a dunce, don't come back", "l'ami dunce n'est pas", '"so" dunce "there"', "the dogs' dunce of cats' here", 'a "dunce']:
         assert quoted(text) == [False], text
     for text in ['a "dunce" here', "it's 'dunce', isn't it", "le « dunce » là", "ein „dunce“ da", "ein »dunce« da", "‘you dunce’", "“dunce.”"]:
@@ -180,6 +181,19 @@ def test_toxicity_finds_misspelled_words_below_a_stem(spark):
     assert lexicon.stems and matcher.match("grublonish")[1] == 0 and matcher.match("grablon") == ("grublon", 1)
 
 
+def test_toxicity_learns_which_words_report_abuse(spark):
+    # Invented words; "ubo" stands before the term in clean texts only.
+    rows = [(i, f"you zorgh {i}", 1) for i in range(400)] + [(400 + i, "ubo zorgh", 0) for i in range(8)] + [(500 + i, "a kind word", 0) for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (9001, None, None), (9002, "", None)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.withColumnRenamed("doc_id", "key"))
+    matcher = toxicity.Matcher(lexicon)
+    score = lambda text: matcher.score(matcher.hits(text))
+    assert score("ubo zorgh") < 0.5 < score("you zorgh") and score("so zorgh") > 0.5
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, lexicon).collect()}
+    assert kept == {r[0] for r in rows if not r[2]} | {9001, 9002}
+    assert toxicity.drop_toxic(docs.where("false"), lexicon).count() == 0
+
+
 def test_quality_learns_a_planted_difference():
     good, bad = (b"the quick brown fox runs home", 1), (b"$$$ %%% ### buy $$$", 0)
     model = quality.train([good, bad] * 40)
