@@ -23,6 +23,8 @@ BITS = 17
 GRAMS = (3, 4, 5)
 #: Texts are hashed in slices of about this many bytes, cut at white space.
 SLICE = 1 << 20
+#: Single examples that training goes through, however few there are.
+STEPS = 24_000
 #: Bucket that stands for a word equal to the one before it.
 AGAIN = 0
 
@@ -74,8 +76,8 @@ def _hashed(parts: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(found)
 
 
-def train(rows: list[tuple[bytes, int]], size: int = 8, epochs: int = 4, rate: float = 8.0, seed: int = 7) -> QualityModel:
-    """Stochastic gradient descent over (text, label) rows."""
+def train(rows: list[tuple[bytes, int]], size: int = 8, steps: int = STEPS, rate: float = 8.0, seed: int = 7) -> QualityModel:
+    """Stochastic gradient descent over (text, label) rows, in whole passes of ``steps`` steps or more in all."""
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (1 << BITS, size)).astype(np.float32)
     output, bias = np.zeros(size, np.float32), 0.0
@@ -85,8 +87,9 @@ def train(rows: list[tuple[bytes, int]], size: int = 8, epochs: int = 4, rate: f
         if len(seen):
             bucket, count = np.unique(seen, return_counts=True)
             examples.append((bucket, (count / len(seen)).astype(np.float32), label))
-    steps, step = max(1, epochs * len(examples)), 0
-    for _ in range(epochs):
+    passes = -(-steps // max(1, len(examples)))
+    steps, step = max(1, passes * len(examples)), 0
+    for _ in range(passes if examples else 0):
         for i in rng.permutation(len(examples)):
             bucket, share, label = examples[i]
             pace = rate * (1 - step / steps)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartflow.llm import decontamination, embeddings, language_model, packing, personal_data, quality, repeats, simhash, toxicity, urls
+from conftest import data_dir
+from cartflow.llm import decontamination, embeddings, language_model, packing, personal_data, quality, queries, repeats, simhash, toxicity, urls
 from cartflow.llm.components import components
 
 DOCS = "doc_id long, text string, mark string"
@@ -201,6 +202,15 @@ def test_quality_learns_a_planted_difference():
     assert value(good[0]) > 0 > value(bad[0])
 
 
+def test_quality_tells_held_out_documents_apart(spark):
+    folder = data_dir("sf0.01")
+    labels = spark.read.parquet(folder + "/labels.parquet").where("quality is not null")
+    rows = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    assert len(rows) > 50 and {r["quality"] for r in rows} == {0, 1}
+    assert sum(r["predicted"] == r["quality"] for r in rows) >= 0.97 * len(rows)
+    assert all(r["predicted"] == 0 for r in rows if r["quality"] == 0)
+
+
 def test_url_rules(spark):
     links = ["http://A.example.NET/en/1?x", "http://b.net/x", "no url", None, "http://c.org/fr/", "http://c.org?/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(links)], "page_id long, url string")
