@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartflow.llm.tables import stored, utf8
+from cartflow.llm.tables import parts, stored, utf8
 
 #: Characters whose lower case, normal form and class are the same in every
 #: Unicode library: printable ASCII, its white space, and precomposed letters.
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
-        for batch in batches:
+        for batch in (p for whole in batches for p in parts(whole)):
             rows = []
             for at, t in enumerate(batch.column(1).to_pylist()):
                 tokens = encode(t.decode("utf-8", "replace")) + last

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import components, star_edges
-from cartflow.llm.tables import stored, utf8
+from cartflow.llm.tables import parts, stored, utf8
 
 MAX_BITS = 3
 #: Four byte positions whose numbers cancel under exclusive-or; any three
@@ -56,7 +56,7 @@ def with_fingerprints(docs: DataFrame, text: str, name: str, shingle: int = 3) -
 
     @F.arrow_udf("long")
     def mark(texts: pa.Array) -> pa.Array:
-        found = np.fromiter((fingerprint(t, shingle) for t in texts.to_pylist()), np.uint64, len(texts))
+        found = np.fromiter((fingerprint(t, shingle) for part in parts(texts) for t in part.to_pylist()), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
     return docs.withColumn(name, mark(utf8(text)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Texts that a task turns into Python objects at once.
+TEXTS = 256
+
+
+def parts(batch: pa.RecordBatch | pa.Array, rows: int = TEXTS) -> Iterator[pa.RecordBatch | pa.Array]:
+    """A batch or column in pieces, so that only few of its texts are copied at a time."""
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def utf8(column: str):
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.tables import stored, utf8
+from cartflow.llm.tables import parts, stored, utf8
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = range(4, 8)
@@ -33,8 +33,8 @@ CONTEXT = 4
 QUOTED = 0.4
 #: Labelled documents that must show a word before terms they use innocently.
 WITNESSES = 3
-#: Texts judged at once, and automaton states kept.
-TEXTS, STATES = 256, 50_000
+#: Automaton states that are kept, and terms that a task counts before it passes them on.
+STATES, TERMS = 50_000, 100_000
 #: Chance of abuse in a document without any hit.
 FLOOR = 0.02
 
@@ -154,7 +154,7 @@ class Matcher:
             best = (term, spent)
         if best and best[1] and word in self.lexicon.innocent:
             best = None
-        if len(self.known) >= 400_000:
+        if len(self.known) >= 200_000:
             self.known.clear()
         if len(self.steps) >= STATES:
             self.steps.clear()
@@ -224,18 +224,25 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 12_000, min_precision: fl
     sample = rows.orderBy("at").limit(max_rows).repartition(F.col("at"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total, docs = (Counter(), Counter()), [0, 0], Counter()
-        for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                kind = int(toxic > 0)
-                total[kind] += 1
+        seen, docs = (Counter(), Counter()), Counter()  # the empty term counts the texts
+
+        def passed_on() -> pa.RecordBatch:
+            terms = list(seen[0].keys() | seen[1].keys())
+            counts = [pa.array([c[t] for t in terms], pa.int64()) for c in (*seen, docs)]
+            for c in (*seen, docs):
+                c.clear()
+            return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *counts], names=["term", "clean", "toxic", "docs"])
+
+        for part in (p for batch in batches for p in parts(batch)):
+            for toxic, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 terms = _terms(text.decode("utf-8", "replace"))
-                seen[kind].update(terms)
-                if kind:
+                terms[""] = 1
+                seen[toxic > 0].update(terms)
+                if toxic > 0:
                     docs.update(terms.keys())
-        terms = list(seen[0].keys() | seen[1].keys())
-        counts = [[total[k], *(seen[k][t] for t in terms)] for k in (0, 1)] + [[0, *(docs[t] for t in terms)]]
-        yield pa.RecordBatch.from_arrays([pa.array(["", *terms]), *(pa.array(c, pa.int64()) for c in counts)], names=["term", "clean", "toxic", "docs"])
+            if len(seen[0]) + len(seen[1]) > TERMS:
+                yield passed_on()
+        yield passed_on()
 
     counted = sample.select("toxic", "text").mapInArrow(count, "term string, clean long, toxic long, docs long")
     counted = counted.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "docs"))).persist()
@@ -275,8 +282,8 @@ def _reporting_words(sample: DataFrame, lexicon: Lexicon) -> dict[str, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, seen = Matcher(lexicon), (Counter(), Counter())
-        for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for part in (p for batch in batches for p in parts(batch)):
+            for toxic, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 seen[toxic > 0].update({word for hit in matcher.hits(text.decode("utf-8", "replace")) if not hit[2] for word in hit[4]})
         words = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in seen)], names=["word", "clean", "toxic"])
@@ -299,8 +306,8 @@ def toxicity(text: str, lexicon: Lexicon) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         matcher = made[0] if made else made.append(Matcher(lexicon)) or made[0]
         scores, terms = [], []
-        for start in range(0, len(texts), TEXTS):
-            for t in texts.slice(start, TEXTS).to_pylist():
+        for part in parts(texts):
+            for t in part.to_pylist():
                 hits = matcher.hits(t.decode("utf-8", "replace"))
                 scores.append(matcher.score(hits))
                 terms.append([h[0] for h in hits])
@@ -320,8 +327,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text", threshold:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
+            for part in parts(batch):
                 bad = [matcher.score(matcher.hits(t.decode("utf-8", "replace"))) >= threshold for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(bad, pa.bool_()))], names=["digest"])
 
