@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators.enrichment import enrich_events, feature_table
 from cartflow.operators.validation import validate_events
-from cartflow.sources.tables import read_raw_export, table_path
+from cartflow.plans.layers import conform_valid
+from cartflow.sources.tables import read_raw_export, read_table, table_path
 
 SHOP_EVENTS = "shop_events"
 CHECKED_EVENTS = "checked_events"
@@ -47,3 +48,9 @@ def feature_rows(
     keep = (KEY,) if with_key else ()
     cleaned = cleaned_events(spark, data_dir, dayparts=dayparts, with_key=with_key)
     return feature_table(cleaned, dayparts=dayparts, keep=keep)
+
+
+def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked month and the raw export's valid events as one table, repeats kept."""
+    checked = read_table(spark, table_path(data_dir, CHECKED_EVENTS))
+    return conform_valid(checked).unionByName(conform_valid(valid_events(spark, data_dir)))

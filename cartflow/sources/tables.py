@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.schemas import RAW_COLUMNS
+from cartflow.session import run_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -108,3 +109,14 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh table in the cluster's shared folder and read back.
+
+    For results that are read several times: they are computed once, and a
+    lost executor costs a re-read only.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
