@@ -1,8 +1,8 @@
 """Model experiments: held-out evaluation, baselines, learning curves, comparisons.
 
-Each evaluation persists its training rows, fits, scores the held-out rows,
-takes the exact ROC AUC of the purchase probability, and releases what it
-cached in ``finally``. Times cover fitting, scoring and evaluation. Results
+Each experiment persists its feature rows once, with the draws that sampling
+and splitting filter on. It fits, scores the held-out rows, takes the exact ROC
+AUC of the purchase probability, and releases what it cached in ``finally``. Times cover fitting, scoring and evaluation. Results
 are a handful of numbers per run, built into small DataFrames.
 """
 
@@ -11,8 +11,9 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from cartflow.operators import models as M
 from cartflow.operators.aggregates import confusion_cells
 from cartflow.operators.metrics import roc_auc
-from cartflow.operators.sampling import DEFAULT_SEED, KEY_COLUMN, LEARNING_FRACTIONS, sample_rows, split_rows
+from cartflow.operators.sampling import DEFAULT_SEED, KEY_COLUMN, LEARNING_FRACTIONS, SAMPLE_SALT, SPLIT_SALT, uniform_draw
 from cartflow.operators.vectors import model_inputs
 from cartflow.schemas import BASIC, BOOSTED_CURVE_SCHEMA, CURVE_SCHEMA, DAYPART, HOUR
 
+#: Models of a cross-validation that are fitted at the same time.
+PARALLEL_FITS = 4
+
 Fit = Callable[[DataFrame, Sequence[str]], PipelineModel]
 
 
@@ -51,49 +55,48 @@ def evaluate(
     features: Sequence[str],
     confusion: bool = False,
     score_col: str = "probability",
-    cache: bool = True,
-    source: DataFrame | None = None,
 ) -> Evaluation:
     """Fit on ``train``, score ``test``, and take AUC (and confusion cells) on it.
 
-    With ``cache`` the split rows are persisted here and released afterwards;
-    without it the caller owns their caching. ``source`` is a persisted
-    table both sides are drawn from; it is released as soon as the two
-    sides are materialised, so the input is read once.
+    Both are read several times; the caller persists them, or the table that
+    they are filtered from.
     """
-    if cache:
-        train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-        test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = None
+    n_train = train.count()
+    n_test = test.count()
+    start = time.perf_counter()
+    model = fit(train, features)
+    scored = M.score(model, test).select("label", score_col, "prediction").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train.count()
-        n_test = test.count()
-        if source is not None:
-            source.unpersist()
-        start = time.perf_counter()
-        model = fit(train, features)
-        scored = M.score(model, test).select("label", score_col, "prediction")
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         auc = roc_auc(scored, score_col=score_col)
         cells = confusion_cells(scored).first().asDict() if confusion else None
         seconds = time.perf_counter() - start
         return Evaluation(model, n_train, n_test, auc, max(seconds, 1e-9), cells)
     finally:
-        if scored is not None:
-            scored.unpersist()
-        if cache:
-            test.unpersist()
-            train.unpersist()
+        scored.unpersist()
+
+
+#: Each row's draws for sampling and for splitting, kept beside its features.
+SAMPLE_DRAW, SPLIT_DRAW = "sample_draw", "split_draw"
+TRAIN_SHARE = 0.7
 
 
-def prepared(features: DataFrame, cols: Sequence[str], missing: str = "zero") -> DataFrame:
-    """Model inputs for ``cols`` with the row key kept for splitting."""
-    keep = [KEY_COLUMN] if KEY_COLUMN in features.columns else []
-    return model_inputs(features, cols, missing=missing, keep=keep)
+def prepared(features: DataFrame, cols: Sequence[str], seed: int = DEFAULT_SEED, missing: str = "zero") -> DataFrame:
+    """Model inputs for ``cols`` with each row's draws, dealt evenly over the tasks.
+
+    Samples and splits are filters on the draws, so one persisted copy of the
+    rows serves every fraction and both sides of a split.
+    """
+    if KEY_COLUMN in features.columns:
+        draws = [uniform_draw(KEY_COLUMN, salt, seed).alias(name) for salt, name in ((SAMPLE_SALT, SAMPLE_DRAW), (SPLIT_SALT, SPLIT_DRAW))]
+    else:
+        draws = [F.rand(seed).alias(SAMPLE_DRAW), F.rand(seed + 1).alias(SPLIT_DRAW)]
+    keep = [SAMPLE_DRAW, SPLIT_DRAW]
+    return spread(model_inputs(features.select("*", *draws), cols, missing=missing, keep=keep))
 
 
-def _key(features: DataFrame) -> str | None:
-    return KEY_COLUMN if KEY_COLUMN in features.columns else None
+def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of ``prepared`` rows."""
+    return rows.where(F.col(SPLIT_DRAW) < TRAIN_SHARE), rows.where(F.col(SPLIT_DRAW) >= TRAIN_SHARE)
 
 
 def holdout(
@@ -110,22 +113,20 @@ def holdout(
     probability; for a single tree that is the leaf's class counts, which
     ranks large leaves above pure ones.
     """
-    rows = prepared(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared(features, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = split_rows(rows, seed=seed, key=_key(rows))
-        return evaluate(train, test, fit, cols, confusion=confusion, score_col=score_col, source=rows)
+        return evaluate(*split(rows), fit, cols, confusion=confusion, score_col=score_col)
     finally:
         rows.unpersist()
 
 
-def fitted(features: DataFrame, fit: Fit, cols: Sequence[str], seed: int = DEFAULT_SEED) -> PipelineModel:
-    """The model that ``holdout`` fits on its 70%, without scoring the other rows."""
-    rows = prepared(features, cols)
-    train = spread(split_rows(rows, seed=seed, key=_key(rows))[0]).persist(StorageLevel.MEMORY_AND_DISK)
+def fitted(features: DataFrame, fit: Fit, cols: Sequence[str], seed: int = DEFAULT_SEED, all_rows: bool = False) -> PipelineModel:
+    """The model that ``holdout`` fits on its 70%, or one fitted on all rows, without scoring any."""
+    rows = prepared(features, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fit(train, cols)
+        return fit(rows if all_rows else split(rows)[0], cols)
     finally:
-        train.unpersist()
+        rows.unpersist()
 
 
 def holdout_table(ev: Evaluation, spark) -> DataFrame:
@@ -154,15 +155,11 @@ def learning_curve(
     The test part therefore differs per fraction. With ``confusion`` each row
     also has tn, fp, fn and tp of its test part. Nothing stays cached.
     """
-    # The prepared rows feed all four fractions, so they are read and parsed once.
-    rows = prepared(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    key = _key(rows)
+    rows = prepared(features, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
         for f in fractions:
-            sample = sample_rows(rows, f, seed=seed, key=key)
-            train, test = split_rows(sample, seed=seed, key=key)
-            ev = evaluate(train, test, fit, cols, confusion=confusion, score_col=score_col)
+            ev = evaluate(*split(rows.where(F.col(SAMPLE_DRAW) < f)), fit, cols, confusion=confusion, score_col=score_col)
             row = [float(f), ev.train_rows, ev.auc, ev.seconds]
             if confusion:
                 row += [int(ev.cells[c]) for c in ("tn", "fp", "fn", "tp")]
@@ -173,6 +170,44 @@ def learning_curve(
     return features.sparkSession.createDataFrame(out, schema)
 
 
+def tune_depth(
+    features: DataFrame,
+    cols: Sequence[str],
+    depths: Sequence[int] = (3, 5, 7),
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
+    fit: Callable[..., PipelineModel] = M.fit_boosted,
+) -> DataFrame:
+    """max_depth, mean_auc, chosen and test_auc: cross-validation on the training rows.
+
+    Folds follow from each row's own draw, so all depths see the same ones. The
+    depth with the best mean AUC is fitted on all training rows and judged on
+    the test rows, which play no part before; the smaller depth wins a tie.
+    """
+    rows = prepared(features, cols, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    fold = F.floor(F.col(SAMPLE_DRAW) * folds)
+    try:
+        train, test = split(rows)
+
+        def auc(inside: DataFrame, outside: DataFrame, depth: int) -> float | None:
+            return roc_auc(M.score(fit(inside, cols, max_depth=depth), outside))
+
+        # The fits do not depend on each other, and each alone leaves most of a cluster idle.
+        runs = [(depth, k) for depth in sorted(depths) for k in range(folds)]
+        with ThreadPool(PARALLEL_FITS) as pool:
+            one = inheritable_thread_target(features.sparkSession)(lambda run: auc(train.where(fold != run[1]), train.where(fold == run[1]), run[0]))
+            found = pool.map(one, runs)
+        means = {}
+        for depth in sorted(depths):
+            aucs = [a for a, (d, _) in zip(found, runs) if d == depth]
+            means[depth] = None if None in aucs else sum(aucs) / folds
+        best = max(means, key=lambda d: (means[d] is not None, means[d] or 0.0, -d))
+        table = [(d, m, d == best, auc(train, test, d) if d == best else None) for d, m in means.items()]
+    finally:
+        rows.unpersist()
+    return features.sparkSession.createDataFrame(table, "max_depth int, mean_auc double, chosen boolean, test_auc double")
+
+
 # The seven model variants compared on one split: name, fit, feature set.
 MODEL_VARIANTS: tuple[tuple[str, Fit, Sequence[str]], ...] = (
     ("logistic_basic", M.fit_logistic, BASIC),
@@ -188,25 +223,17 @@ MODEL_VARIANTS: tuple[tuple[str, Fit, Sequence[str]], ...] = (
 def model_comparison(features_daypart: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """model, test_rows and held-out AUC of all seven variants on one shared split.
 
-    The split rows are prepared once with every daypart feature, persisted,
-    and each model reads its own columns from them.
+    The rows are prepared and persisted once with every daypart feature; each
+    model reads its own columns from them.
     """
-    rows = prepared(features_daypart, DAYPART).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = split_rows(rows, seed=seed, key=_key(rows))
-    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared(features_daypart, DAYPART, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train.count()
-        test.count()
-        rows.unpersist()
         results = []
         for name, fit, cols in MODEL_VARIANTS:
-            ev = evaluate(train, test, fit, cols, cache=False)
+            ev = evaluate(*split(rows), fit, cols)
             results.append((name, ev.test_rows, ev.auc))
     finally:
         rows.unpersist()
-        test.unpersist()
-        train.unpersist()
     return features_daypart.sparkSession.createDataFrame(
         results, "model string, test_rows bigint, auc double"
     )

@@ -7,15 +7,18 @@ Null prices are modelled as 0.0.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartflow.operators import models as M
 from cartflow.operators.sampling import split_rows
 from cartflow.operators.vectors import model_inputs
 from cartflow.plans import experiments as X
-from cartflow.plans.inputs import KEY, feature_rows
+from cartflow.plans.forecast import forecast_buyers
+from cartflow.plans.inputs import KEY, feature_rows, merged_events
 from cartflow.schemas import BASIC, DAYPART, HOUR
+from cartflow.session import run_dir
 
 
 def _basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +83,8 @@ def score_held_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted on the persisted training rows; the scored test rows
     are returned lazily, so the caller's action runs the scoring.
     """
-    rows = model_inputs(_basic(spark, data_dir), BASIC, keep=[KEY, "user_id", "product_id"])
-    train, test = split_rows(rows, key=KEY)
-    train = X.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = M.fit_logistic(train, BASIC)
-    finally:
-        train.unpersist()
+    model = X.fitted(_basic(spark, data_dir), M.fit_logistic, BASIC)
+    test = split_rows(model_inputs(_basic(spark, data_dir), BASIC, keep=[KEY, "user_id", "product_id"]), key=KEY)[1]
     scored = M.probability_column(M.score(model, test))
     return scored.select("user_id", "product_id", "label", "probability", "prediction")
 
@@ -139,3 +137,17 @@ def logistic_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame
 def tree_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daypart tree job: AUC, importances and purchase rates by flag."""
     return X.importance_report(_daypart(spark, data_dir))
+
+
+def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth of the boosted trees, chosen by cross-validation, with its held-out AUC."""
+    return X.tune_depth(_basic(spark, data_dir), BASIC)
+
+
+def predict_next_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's users with the chance that they buy in January, from a model fitted on 70% of them.
+
+    The same model scores January's users for February; that list and the
+    held-out AUC are written beside each other in the run's folder.
+    """
+    return forecast_buyers(merged_events(spark, data_dir), run_dir(spark, "next-month-buyers"), dt.date(2024, 12, 1))
