@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartflow.llm.tables import parts, stored, utf8
+from cartflow.llm.tables import TEXT_ROWS, parts, stored, utf8
 
 #: Characters whose lower case, normal form and class are the same in every
 #: Unicode library: printable ASCII, its white space, and precomposed letters.
@@ -250,7 +250,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, **options) -> DataFrame:
     """
     rows = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long").alias("length"))
     inner = rows.schema["piece"].dataType.simpleString()
-    numbered = stored(rows.mapInArrow(_number, f"piece {inner}, length long, task int, nth long"), "packing")
+    numbered = stored(rows.mapInArrow(_number, f"piece {inner}, length long, task int, nth long"), "packing", TEXT_ROWS)
     counts = numbered.groupBy("length", "task").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     offsets = counts.select("length", "task", before.alias("before"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import components, star_edges
-from cartflow.llm.tables import parts, stored, utf8
+from cartflow.llm.tables import TEXT_ROWS, parts, stored, utf8
 
 MAX_BITS = 3
 #: Four byte positions whose numbers cancel under exclusive-or; any three
@@ -159,7 +159,7 @@ def simhash_groups(
     unless all ids of the group are null.
     """
     marked = with_fingerprints(docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")), "text", "mark", shingle)
-    marked = stored(marked.select("doc_id", "mark"), "simhash")
+    marked = stored(marked.select("doc_id", "mark"), "simhash", TEXT_ROWS)
     roots = components(fingerprint_links(marked.select("mark"), max_bits))
     return with_group_minimum(marked, roots)
 
@@ -183,7 +183,7 @@ def drop_near_duplicates(
     group has an id.
     """
     held = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
-    held = stored(with_fingerprints(held.select("row", "at", F.col("row")[text].alias("text")), "text", "mark", shingle).drop("text"), "simhash-docs")
+    held = stored(with_fingerprints(held.select("row", "at", F.col("row")[text].alias("text")), "text", "mark", shingle).drop("text"), "simhash-docs", TEXT_ROWS)
     keys = held.select(F.col("row")[id].alias("doc_id"), "at", "mark")
     roots = components(fingerprint_links(keys.select("mark"), max_bits))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at"))

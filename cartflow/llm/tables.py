@@ -16,15 +16,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+#: Setting that bounds how many rows reach Python at once.
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows of whole texts that reach Python at once.
+TEXT_ROWS = 1_000
+
+
+def stored(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh table in the cluster's shared folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
     executor costs a re-read and never a recomputation of what came before.
+    While it is written, at most ``batch_rows`` rows reach Python at once;
+    without a number the session's own setting holds.
     """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    before = spark.conf.get(BATCH)
+    try:
+        if batch_rows:
+            spark.conf.set(BATCH, str(min(batch_rows, int(before)) if int(before) > 0 else batch_rows))
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 #: Texts that a task turns into Python objects at once.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.tables import parts, stored, utf8
+from cartflow.llm.tables import TEXT_ROWS, parts, stored, utf8
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = range(4, 8)
@@ -332,6 +332,6 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text", threshold:
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(bad, pa.bool_()))], names=["digest"])
 
     texts = docs.where(F.length(text) > 0).select(F.md5(text).alias("digest"), utf8(text).alias("text"))
-    rejected = stored(texts.mapInArrow(judge, "digest string").distinct(), "toxicity")
+    rejected = stored(texts.mapInArrow(judge, "digest string").distinct(), "toxicity", TEXT_ROWS)
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(rejected, F.md5(F.col("row")[text]) == F.col("digest"), "left_anti").select("row.*")
