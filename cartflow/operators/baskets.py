@@ -7,9 +7,13 @@ a row of its own, so no task holds all pairs of one session.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartflow.sources.tables import staged
+
 #: Products of one session that are paired within one row.
 CHUNK = 64
 
@@ -50,3 +54,44 @@ def also_viewed(events: DataFrame, most: int = 10, chunk: int = CHUNK) -> DataFr
     both = pairs.select(F.inline(sides), "shared_users")
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("shared_users"), "also_viewed"))
     return both.withColumn("rank", rank).where(F.col("rank") <= most).select("product_id", "rank", "also_viewed", "shared_users")
+
+
+def frequent_paths(events: DataFrame, least_users: int = 5, least_share: float = 1 / 2000) -> DataFrame:
+    """(path, users): products that many users view in this order within a session.
+
+    A path has two or more different products. A session follows it by viewing
+    them one after another, each in a later second; other views may lie
+    between. Listed are paths of at least ``least_users`` users and
+    ``least_share`` of all. They grow product by product: only listed paths are
+    extended, and only by a product that often follows their last one.
+    """
+    spark = events.sparkSession
+    keys = (*SESSION, "product_id")
+    views = events.where((F.col("event_type") == "view") & F.col("user_session").isNotNull())
+    views = staged(views.groupBy(*keys).agg(F.array_sort(F.collect_set("event_time")).alias("times")), "path-views")
+    least = max(least_users, math.ceil(views.select("user_id").distinct().count() * least_share - 1e-9))
+
+    def often(rows: DataFrame, *by: str) -> DataFrame:
+        users = rows.select(*by, "user_id").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("users"))
+        return users.where(F.col("users") >= least)
+
+    views = views.join(often(views, "product_id").drop("users"), "product_id", "left_semi")
+    following = views.select(*SESSION, F.col("product_id").alias("next"), "times")
+    now = views.select(*SESSION, F.array("product_id").alias("path"), F.get("times", F.lit(0)).alias("end"))
+    found, pairs = None, None
+    while True:
+        if pairs is not None:
+            now = now.withColumn("last", F.element_at("path", -1)).join(pairs, "last")
+            joined = now.join(following, [*SESSION, "next"])
+        else:
+            joined = now.join(following, [*SESSION])
+        end = F.get(F.filter("times", lambda t: t > F.col("end")), F.lit(0))
+        grown = joined.where(~F.array_contains("path", F.col("next"))).select(*SESSION, F.concat("path", F.array("next")).alias("path"), end.alias("end"))
+        grown = staged(grown.where(F.col("end").isNotNull()), "path-steps")
+        paths = staged(often(grown, "path"), "paths")
+        if paths.isEmpty():
+            return found if found is not None else spark.createDataFrame([], "path array<string>, users bigint")
+        found = paths if found is None else found.unionByName(paths)
+        if pairs is None:
+            pairs = paths.select(F.get("path", F.lit(0)).alias("last"), F.get("path", F.lit(1)).alias("next"))
+        now = grown.join(paths.drop("users"), "path", "left_semi")

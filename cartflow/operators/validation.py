@@ -91,6 +91,23 @@ def quarantine_events(raw: DataFrame, types: Sequence[str] = EVENT_TYPES) -> Dat
     return raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def repaired_rows(raw: DataFrame) -> DataFrame:
+    """``raw`` with known slips of format mended, each wherever it occurs.
+
+    A time without a zone or in ISO form with 'Z' is taken as UTC, spaces around
+    the event type go, and a decimal comma before two digits becomes a point.
+    """
+    time, price = F.col("event_time"), F.col("price")
+    plain = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    iso = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
+    mended = {
+        "event_time": F.when(time.rlike(plain), F.concat(time, F.lit(" UTC"))).otherwise(F.regexp_replace(time, iso, "$1 $2 UTC")),
+        "event_type": F.trim("event_type"),
+        "price": F.regexp_replace(price, r"\A( *[0-9]+),([0-9]{2} *)\z", "$1.$2"),
+    }
+    return raw.withColumns(mended)
+
+
 def validation_outcome(raw: DataFrame, types: Sequence[str] = EVENT_TYPES) -> Column:
     """'valid', or the first broken rule, for each row of ``raw``."""
     return F.coalesce(rejection_reason(raw, types), F.lit(VALID_OUTCOME))

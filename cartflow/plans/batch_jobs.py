@@ -116,6 +116,16 @@ def merge_monthly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_monthly(spark, table)
 
 
+def replay_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined rows whose only fault is their format and add them to the valid events."""
+    root = run_dir(spark, "replay")
+    L.quarantine(spark, table_path(data_dir, SHOP_EVENTS), root + "/rejected_events")
+    L.load_raw_month(spark, table_path(data_dir, SHOP_EVENTS), root + "/valid_events", EXPORT_MONTHS[SHOP_EVENTS])
+    load = EXPORT_MONTHS[SHOP_EVENTS] + "-replayed"
+    L.replay_quarantine(spark, root + "/rejected_events", root + "/valid_events", root + "/remaining_events", load)
+    return L.read_valid_events(spark, f"{root}/valid_events/{L.LOAD_COLUMN}={load}")
+
+
 # ---------------------------------------------------------------- raw checks
 
 

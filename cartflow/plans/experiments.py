@@ -31,11 +31,6 @@ PARALLEL_FITS = 4
 Fit = Callable[[DataFrame, Sequence[str]], PipelineModel]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows evenly over the session's shuffle partitions before an iterative fit."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 @dataclass
 class Evaluation:
     """Outcome of one fit on training rows and evaluation on held-out rows."""
@@ -91,7 +86,9 @@ def prepared(features: DataFrame, cols: Sequence[str], seed: int = DEFAULT_SEED,
     else:
         draws = [F.rand(seed).alias(SAMPLE_DRAW), F.rand(seed + 1).alias(SPLIT_DRAW)]
     keep = [SAMPLE_DRAW, SPLIT_DRAW]
-    return spread(model_inputs(features.select("*", *draws), cols, missing=missing, keep=keep))
+    rows = model_inputs(features.select("*", *draws), cols, missing=missing, keep=keep)
+    # Dealt by the draws, so that no row's place depends on what other rows hold.
+    return rows.repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keep)
 
 
 def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

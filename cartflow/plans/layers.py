@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cartflow.operators.aggregates import count_by
 from cartflow.operators.enrichment import enrich_events, feature_table
-from cartflow.operators.validation import quarantine_events, validate_events
+from cartflow.operators.validation import quarantine_events, rejection_reason, repaired_rows, validate_events
 from cartflow.schemas import RAW_COLUMNS, STORED_VALID_COLUMNS, STORED_VALID_SCHEMA
 from cartflow.sources.tables import read_raw_export, read_table, write_table
 
@@ -130,6 +130,19 @@ def load_month(valid: DataFrame, table_path: str, month: str) -> None:
     write_table(conform_valid(valid), month_path, partition_by=[PARTITION_COLUMN])
 
 
+def replay_quarantine(spark: SparkSession, quarantine_path: str, table_path: str, remaining_path: str, load: str) -> None:
+    """Add quarantined rows that pass once repaired to the monthly table, and list the others.
+
+    The added rows are a load of their own. It and the list of remaining rows
+    are replaced whole, so a rerun adds no row twice; the quarantine itself stays as it is.
+    """
+    held = read_table(spark, quarantine_path)
+    original = F.struct(*held.columns).alias("original")
+    mended = repaired_rows(held.select(*RAW_COLUMNS, original))
+    load_month(validate_events(mended), table_path, load)
+    write_table(mended.where(rejection_reason(mended).isNotNull()).select("original.*"), remaining_path)
+
+
 def read_monthly(spark: SparkSession, table_path: str) -> DataFrame:
     """All loaded months as one multiset of valid events, stored column order."""
     return read_table(spark, table_path, T.StructType([*STORED_VALID_SCHEMA, T.StructField(LOAD_COLUMN, T.StringType())])).select(*STORED_VALID_COLUMNS)

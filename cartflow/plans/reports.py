@@ -3,20 +3,19 @@
 Rows are (section, item, metric, value). Totals, type and day-type shares,
 weekday counts and the funnel all come from one grouping-sets aggregate over
 the cleaned events, at most a dozen rows. The per-user table is one more
-pass; it is persisted while the most active users and the behaviour summary
-are read from it, then released. The report itself is a few hundred numbers,
+pass; it is written once, and the users' activity and the behaviour summary are
+read from it. The report itself is a few hundred numbers,
 assembled into a small table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.operators.aggregates import section_counts
 from cartflow.operators.users import BEHAVIOR_MEASURES, summarize, user_profile
-from cartflow.sources.tables import read_inferred_csv
+from cartflow.sources.tables import read_inferred_csv, staged
 
 REPORT_DDL = "section string, item string, metric string, value double"
 ACTIVITY_MEASURES = ("total_events", "num_views", "num_carts", "num_purchases", "avg_price", "max_price")
@@ -57,11 +56,8 @@ def eda_report(cleaned: DataFrame) -> DataFrame:
         ("funnel", "all", "view_to_purchase_rate", _percent(purchases, views)),
     ]
 
-    users = user_profile(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary = summarize(users.select(*BEHAVIOR_MEASURES)).collect()
-    finally:
-        users.unpersist()
+    users = staged(user_profile(cleaned), "user-profiles")
+    summary = summarize(users.select(*BEHAVIOR_MEASURES)).collect()
     for r in summary:
         rows += [("user_behavior_summary", r["statistic"], m, _num(r[m])) for m in BEHAVIOR_MEASURES]
     measures = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ACTIVITY_MEASURES))

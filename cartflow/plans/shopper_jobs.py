@@ -35,3 +35,8 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product the ten others that most users viewed in the same session."""
     return baskets.also_viewed(merged_events(spark, data_dir))
+
+
+def frequent_product_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of products that many users view in the same order within a session."""
+    return baskets.frequent_paths(merged_events(spark, data_dir))

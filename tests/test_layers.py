@@ -6,7 +6,7 @@ import os
 
 from cartflow.operators.validation import validate_events
 from cartflow.plans import layers as L
-from cartflow.schemas import STORED_VALID_COLUMNS
+from cartflow.schemas import RAW_COLUMNS, STORED_VALID_COLUMNS
 from cartflow.sources.tables import read_raw_export, read_table, table_path
 
 from conftest import data_dir
@@ -62,3 +62,20 @@ def test_monthly_reload_replaces_only_its_month(spark, scratch):
     assert again == once
     assert [os.path.getmtime(f) for f in december_files] == mtimes
     assert tuple(again_df.columns) == STORED_VALID_COLUMNS
+
+
+def test_replay_adds_repaired_rows_once(spark, scratch):
+    # Made-up rows: six of one slip or two, one with a fault that stays, one that is valid.
+    day = "2025-01-05 10:00:00"
+    good = [(day, "view", "1.50"), ("2025-01-05T10:00:00Z", "view", None), (f"{day} UTC", " cart ", " 12,50"), (f"{day} UTC", "view", "3,75 "), (day, " view", "2"), (day, "view", "1.50")]
+    rows = [*good, (day, "wishlist", "1"), (f"{day} UTC", "view", "1")]
+    raw = spark.createDataFrame([(t, k, "1", None, None, "b", p, "7", "s") for t, k, p in rows], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    raw.coalesce(1).write.parquet(scratch + "/raw")
+    L.quarantine(spark, scratch + "/raw", scratch + "/rejected")
+    L.load_raw_month(spark, scratch + "/raw", scratch + "/valid", "2025-01")
+    for _ in range(2):
+        L.replay_quarantine(spark, scratch + "/rejected", scratch + "/valid", scratch + "/remaining", "2025-01-replayed")
+        assert L.read_monthly(spark, scratch + "/valid").count() == 7
+        assert [r["event_type"] for r in spark.read.parquet(scratch + "/remaining").collect()] == ["wishlist"]
+    added = L.read_valid_events(spark, scratch + "/valid/load_month=2025-01-replayed").collect()
+    assert sorted((r["event_type"], r["price"] or "") for r in added) == [("cart", " 12.50"), ("view", ""), ("view", "1.50"), ("view", "1.50"), ("view", "2"), ("view", "3.75 ")]

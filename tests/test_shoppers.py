@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 
@@ -51,7 +53,35 @@ def test_journeys_split_at_earlier_purchases(spark):
     assert got == [(51, 6.0, 2, 5.0, 1.0), (51, 6.0, 2, 5.0, 1.0), (54, 1.0, 0, None, None)]
 
 
+def test_frequent_paths_match_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 9), "view", rng.choice("abcde"), "1", f"u{rng.randint(0, 12)}", f"s{rng.randint(0, 1)}") for _ in range(260)]
+    rows += [(1, "view", "a", "1", f"u{i}", None) for i in range(40)] + [(5, "cart", "e", "1", "u1", "s1")]
+    sessions = {}
+    for second, kind, product, _, user, session in rows:
+        if kind == "view" and session:
+            sessions.setdefault((user, session), set()).add((second, product))
+
+    def follows(views, path):
+        at = -1
+        for product in path:
+            later = [s for s, p in views if p == product and s > at]
+            if not later:
+                return False
+            at = min(later)
+        return True
+
+    want = {}
+    for n in range(2, 6):
+        for path in itertools.permutations("abcde", n):
+            users = {u for (u, _), views in sessions.items() if follows(views, path)}
+            if len(users) >= 5:
+                want[path] = len(users)
+    got = {tuple(r["path"]): r["users"] for r in baskets.frequent_paths(events(spark, rows)).collect()}
+    assert got == want and max(map(len, got)) > 2
+
+
 def test_no_events(spark):
     none = events(spark, [(0, "view", "a", "1", "u", None)])
-    for table in (sales.monthly_sales(none), sales.with_value_scores(sales.buyer_values(none)), sales.abandoned_carts(none), sales.purchase_journeys(none), baskets.also_viewed(none)):
+    for table in (sales.monthly_sales(none), sales.with_value_scores(sales.buyer_values(none)), sales.abandoned_carts(none), sales.purchase_journeys(none), baskets.also_viewed(none), baskets.frequent_paths(none)):
         assert table.count() == 0
