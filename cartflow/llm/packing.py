@@ -1,10 +1,11 @@
 """Packing tokenised documents into as few full sequences as possible.
 
-How often each piece length occurs is all that the solver needs. It covers that
-histogram with configurations (sets of lengths that fill one sequence): a
-knapsack programme finds the most valuable configuration at the current
-prices, multiplicative updates raise the prices of lengths that lag behind, and
-what remains after rounding down goes best-fit into the gaps. Every piece then
+How often each piece length occurs is all that the solver needs. A linear
+programme covers that histogram with fractions of configurations (sets of
+lengths that fill one sequence): a knapsack programme finds the most valuable
+configuration at the current prices, and multiplicative updates lower the
+prices of lengths that are ahead. The solution is rounded once, and what it
+leaves over goes best-fit into the gaps. Every piece then
 looks up its place from its length and its rank among pieces of that length.
 """
 
@@ -119,16 +120,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str
 def _best_configuration(values: np.ndarray) -> np.ndarray:
     """Unbounded knapsack: how many of each size (0 is unused) to take for the highest value."""
     room = len(values) - 1
-    sizes = np.flatnonzero(values > 0)
     best, pick = np.zeros(room + 1), np.zeros(room + 1, int)
+    back = best[::-1]  # back[room - c + size] is best[c - size]
     for c in range(1, room + 1):
-        fits = sizes[: np.searchsorted(sizes, c, "right")]
+        total = back[room - c + 1 :] + values[1 : c + 1]
+        k = total.argmax()
         best[c] = best[c - 1]
-        if len(fits):
-            total = best[c - fits] + values[fits]
-            k = total.argmax()
-            if total[k] > best[c]:
-                best[c], pick[c] = total[k], fits[k]
+        if total[k] > best[c]:
+            best[c], pick[c] = total[k], k + 1
     taken, c = np.zeros(room + 1, int), room
     while c:
         if pick[c]:
@@ -139,31 +138,37 @@ def _best_configuration(values: np.ndarray) -> np.ndarray:
     return taken
 
 
-def _configurations(demand: np.ndarray, rounds: int, rate: float) -> Iterator[tuple[int, np.ndarray]]:
-    """(copies, sizes taken) that cover most of ``demand`` (pieces by size class)."""
-    left, price = demand.copy(), np.arange(len(demand), dtype=float)
-    for _ in range(rounds):
-        # Sizes too rare to fill a configuration by themselves are left to the gaps.
-        common = left >= (len(demand) - 1) // np.maximum(1, np.arange(len(demand)))
-        taken = _best_configuration(np.where(common & (left > 0), price, 0))
+def fractional_cover(demand: np.ndarray, step: float = 1.0, rate: float = 1.0) -> tuple[list[tuple[float, np.ndarray]], float]:
+    """Solve the configuration programme for ``demand`` (pieces by size class).
+
+    Returns (amount, sizes taken) of configurations that together cover the
+    demand exactly, and a bound: no cover needs fewer sequences. Each round
+    takes the configuration of the highest value, until one of its classes has
+    gained the share ``step``; a class's price falls exponentially with its coverage.
+    """
+    sizes, least = np.arange(len(demand)), np.maximum(demand, 1)
+    left, found, bound = demand.astype(float), [], 0.0
+    while (open_ := left > 1e-9 * least).any():
+        ahead = 1 - left / least
+        price = np.where(demand > 0, sizes * np.exp(-rate * (ahead - ahead[open_].mean())), 0.0)
+        taken = _best_configuration(np.where(open_, price, 0.0))
         used = taken > 0
-        if not used.any():
-            return
-        copies = int((left[used] // taken[used]).min())
-        copies = max(1, copies // 2) if copies > 8 else copies
-        yield copies, taken
-        left -= copies * taken
-        lag = left / np.maximum(demand, 1)
-        there = demand > 0
-        price[there] *= np.exp(rate * (lag[there] - lag[there].mean()))
-
-
-def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int = 8, rounds: int = 1500, rate: float = 0.05) -> list[tuple[int, tuple[int, ...]]]:
+        if not found:
+            bound = float(price @ demand) / float(price @ taken)
+        amount = float((np.minimum(left, step * demand)[used] / taken[used]).min())
+        left -= amount * taken
+        found.append((amount, taken))
+    return found, bound
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int = 8, **options) -> list[tuple[int, tuple[int, ...]]]:
     """(copies, piece lengths) of sequences that hold every piece of ``histogram``.
 
     The result's size depends on the number of distinct lengths, at most
     ``capacity``, and not on how many pieces there are. Lengths are priced in
-    classes of ``unit`` tokens, rounded up.
+    classes of ``unit`` tokens, rounded up. The fractional solution is rounded
+    once: a configuration is opened whenever the running total of amounts
+    passes a whole number.
     """
     room = capacity // unit
     runs: list[list[list[int]]] = [[] for _ in range(room + 1)]  # by class: [length, pieces left]
@@ -173,20 +178,25 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int =
         demand[min(room, -(-length // unit))] += n
     gaps: list[list[tuple[int, tuple[int, ...]]]] = [[] for _ in range(capacity + 1)]  # by free tokens
 
-    for copies, taken in _configurations(demand, rounds, rate):
+    found, _ = fractional_cover(demand, **options)
+    opened = np.diff(np.floor(np.cumsum([0.0, *(amount for amount, _ in found)]) + 1e-6)).astype(np.int64)
+    for copies, (_, taken) in zip(opened.tolist(), found):
         while copies:
-            lengths, n = [], copies
-            for size in np.flatnonzero(taken):
-                n = min(n, runs[size][-1][1] // taken[size]) if runs[size][-1][1] >= taken[size] else 1
-            for size in np.flatnonzero(taken):
-                for _ in range(taken[size]):
-                    run = runs[size][-1]
-                    lengths.append(run[0])
-                    run[1] -= n
-                    if not run[1]:
-                        runs[size].pop()
-            gaps[capacity - sum(lengths)].append((int(n), tuple(lengths)))
-            copies -= int(n)
+            picks = [(runs[size], int(taken[size])) for size in np.flatnonzero(taken) if runs[size]]
+            if not picks:
+                break
+            # As many alike as the longest run of each class allows, or one of mixed lengths.
+            alike = max(1, min(copies, *(run[-1][1] // each for run, each in picks)))
+            lengths = []
+            for run, each in picks:
+                for _ in range(each):
+                    if run:
+                        lengths.append(run[-1][0])
+                        run[-1][1] -= alike
+                        if not run[-1][1]:
+                            run.pop()
+            gaps[capacity - sum(lengths)].append((alike, tuple(lengths)))
+            copies -= alike
 
     for length, n in sorted((tuple(r) for size in runs for r in size), reverse=True):
         free = length

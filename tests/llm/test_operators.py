@@ -113,6 +113,26 @@ def test_packing_fills_sequences_without_gaps(docs):
         assert np.frombuffer(whole.ids(text), "<u4").tolist() == whole.whole.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_plan_is_close_to_its_bound():
+    rng = np.random.default_rng(5)
+    for n, capacity in ((1, 16), (40, 32), (3000, 64)):
+        lengths, counts = np.unique(rng.integers(1, capacity + 1, n), return_counts=True)
+        histogram = dict(zip(lengths.tolist(), counts.tolist()))
+        plan = packing.plan_sequences(histogram, capacity, unit=1)
+        held = {}
+        for copies, pieces in plan:
+            assert sum(pieces) <= capacity
+            for length in pieces:
+                held[length] = held.get(length, 0) + copies
+        demand = np.zeros(capacity + 1, int)
+        demand[lengths] = counts
+        configurations, bound = packing.fractional_cover(demand)
+        assert held == histogram
+        assert np.allclose(sum(amount * taken for amount, taken in configurations), demand)
+        assert bound - 1e-6 <= sum(copies for copies, _ in plan) <= 1.01 * bound + 3  # rounding costs a few
+    assert packing.plan_sequences({}) == []
+
+
 def test_packed_pieces_carry_their_tokens(spark, docs):
     whole = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     placed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id = 3"), "").collect()
