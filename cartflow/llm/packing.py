@@ -138,27 +138,25 @@ def _best_configuration(values: np.ndarray) -> np.ndarray:
     return taken
 
 
-def fractional_cover(demand: np.ndarray, step: float = 1.0, rate: float = 1.0) -> tuple[list[tuple[float, np.ndarray]], float]:
+def fractional_cover(demand: np.ndarray, step: float = 1.0, rate: float = 1.0) -> list[tuple[float, np.ndarray]]:
     """Solve the configuration programme for ``demand`` (pieces by size class).
 
     Returns (amount, sizes taken) of configurations that together cover the
-    demand exactly, and a bound: no cover needs fewer sequences. Each round
-    takes the configuration of the highest value, until one of its classes has
-    gained the share ``step``; a class's price falls exponentially with its coverage.
+    demand exactly. Each round takes the configuration of the highest value,
+    until one of its classes has gained the share ``step``. A class's price
+    falls exponentially with its coverage. Prices start a little above
+    proportion to size, so that large pieces are not left to the end.
     """
-    sizes, least = np.arange(len(demand)), np.maximum(demand, 1)
-    left, found, bound = demand.astype(float), [], 0.0
+    worth, least = np.arange(len(demand)) ** 1.1, np.maximum(demand, 1)
+    left, found = demand.astype(float), []
     while (open_ := left > 1e-9 * least).any():
         ahead = 1 - left / least
-        price = np.where(demand > 0, sizes * np.exp(-rate * (ahead - ahead[open_].mean())), 0.0)
-        taken = _best_configuration(np.where(open_, price, 0.0))
+        taken = _best_configuration(np.where(open_, worth * np.exp(-rate * (ahead - ahead[open_].mean())), 0.0))
         used = taken > 0
-        if not found:
-            bound = float(price @ demand) / float(price @ taken)
         amount = float((np.minimum(left, step * demand)[used] / taken[used]).min())
         left -= amount * taken
         found.append((amount, taken))
-    return found, bound
+    return found
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int = 8, **options) -> list[tuple[int, tuple[int, ...]]]:
@@ -166,9 +164,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int =
 
     The result's size depends on the number of distinct lengths, at most
     ``capacity``, and not on how many pieces there are. Lengths are priced in
-    classes of ``unit`` tokens, rounded up. The fractional solution is rounded
-    once: a configuration is opened whenever the running total of amounts
-    passes a whole number.
+    classes of ``unit`` tokens, rounded up. The amounts of the fractional
+    solution are rounded down once; what remains goes best-fit into the gaps.
     """
     room = capacity // unit
     runs: list[list[list[int]]] = [[] for _ in range(room + 1)]  # by class: [length, pieces left]
@@ -178,23 +175,19 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 4096, unit: int =
         demand[min(room, -(-length // unit))] += n
     gaps: list[list[tuple[int, tuple[int, ...]]]] = [[] for _ in range(capacity + 1)]  # by free tokens
 
-    found, _ = fractional_cover(demand, **options)
-    opened = np.diff(np.floor(np.cumsum([0.0, *(amount for amount, _ in found)]) + 1e-6)).astype(np.int64)
-    for copies, (_, taken) in zip(opened.tolist(), found):
+    for amount, taken in fractional_cover(demand, **options):
+        copies = int(amount + 1e-6)
         while copies:
-            picks = [(runs[size], int(taken[size])) for size in np.flatnonzero(taken) if runs[size]]
-            if not picks:
-                break
+            picks = [(runs[size], int(taken[size])) for size in np.flatnonzero(taken)]
             # As many alike as the longest run of each class allows, or one of mixed lengths.
             alike = max(1, min(copies, *(run[-1][1] // each for run, each in picks)))
             lengths = []
             for run, each in picks:
                 for _ in range(each):
-                    if run:
-                        lengths.append(run[-1][0])
-                        run[-1][1] -= alike
-                        if not run[-1][1]:
-                            run.pop()
+                    lengths.append(run[-1][0])
+                    run[-1][1] -= alike
+                    if not run[-1][1]:
+                        run.pop()
             gaps[capacity - sum(lengths)].append((alike, tuple(lengths)))
             copies -= alike
 

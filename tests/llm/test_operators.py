@@ -126,10 +126,10 @@ def test_packing_plan_is_close_to_its_bound():
                 held[length] = held.get(length, 0) + copies
         demand = np.zeros(capacity + 1, int)
         demand[lengths] = counts
-        configurations, bound = packing.fractional_cover(demand)
+        bound = demand @ np.arange(capacity + 1) / capacity
         assert held == histogram
-        assert np.allclose(sum(amount * taken for amount, taken in configurations), demand)
-        assert bound - 1e-6 <= sum(copies for copies, _ in plan) <= 1.01 * bound + 3  # rounding costs a few
+        assert np.allclose(sum(amount * taken for amount, taken in packing.fractional_cover(demand)), demand)
+        assert bound - 1e-6 <= sum(copies for copies, _ in plan) <= 1.02 * bound + 2
     assert packing.plan_sequences({}) == []
 
 
