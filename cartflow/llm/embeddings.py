@@ -17,13 +17,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartflow.llm.components import components, star_edges
 from cartflow.llm.tables import stored
 
-#: Leading dimensions that order the sequence, and those that bound a block.
-ORDERED, BOXED = 3, 12
+#: Leading dimensions whose cells order the sequence and bound a block, and
+#: those on whose cells blocks meet.
+BOXED, MET = 12, 3
 BLOCK, DIRECT = 512, 64
+#: Neighbouring blocks whose partners travel together, and partners of one task at most.
+NEIGHBOURS, PARTNERS = 16, 256
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -82,33 +86,90 @@ def _close(a: np.ndarray, b: np.ndarray, rows: np.ndarray, others: np.ndarray, r
 
 
 def _joined(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair of blocks: (a, null, links of a) and star edges (a, b, null)."""
+    """Per pair of blocks: (a, null, links of a) and star edges (a, b, null).
+
+    Rows are sorted by unit, its own blocks before their partners: only a
+    unit's own blocks are held while the partners pass.
+    """
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
-    for batch in batches:
-        for row in batch.to_pylist():
-            a_nodes, b_nodes = (np.frombuffer(row[k]["nodes"], np.int64) for k in "ab")
-            a_copies, b_copies = (np.frombuffer(row[k]["copies"], np.int64) for k in "ab")
-            a, b = (np.frombuffer(row[k]["vectors"], "<f8").reshape(n, -1) for k, n in (("a", len(a_nodes)), ("b", len(b_nodes))))
-            found: list = []
-            _close(a, b, np.arange(len(a)), np.arange(len(b)), reach, least, found)
-            i, j = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 2
-            if row["a"]["block"] == row["b"]["block"]:
-                i, j = i[i != j], j[i != j]
-                b_links = np.zeros(len(b))
-            else:
-                b_links = np.bincount(j, a_copies[i], len(b))
-            if not len(i):
-                continue
-            a_links = np.bincount(i, b_copies[j], len(a))
-            left, right = star_edges(a_nodes[i], b_nodes[j])
-            nodes = np.concatenate([a_nodes[a_links > 0], b_nodes[b_links > 0]])
-            links = np.concatenate([a_links[a_links > 0], b_links[b_links > 0]]).astype(np.int64)
-            columns = [
-                pa.array(np.concatenate([nodes, left])),
-                pa.concat_arrays([pa.nulls(len(nodes), pa.int64()), pa.array(right)]),
-                pa.concat_arrays([pa.array(links), pa.nulls(len(left), pa.int64())]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "n"])
+    unit, own = None, []
+    for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+        row = batch.to_pylist()[0]
+        if row["unit"] != unit:
+            unit, own = row["unit"], []
+        nodes, copies = (np.frombuffer(row[k], np.int64) for k in ("nodes", "copies"))
+        block = (row["block"], nodes, copies, np.frombuffer(row["vectors"], "<f8").reshape(len(nodes), -1))
+        if not row["partner"]:
+            own.append(block)
+            continue
+        for other in own:
+            if other[0] <= block[0]:
+                yield from _links(other, block, reach, least)
+
+
+def _links(left: tuple, right: tuple, reach: float, least: float) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks (number, nodes, copies, vectors), or within one."""
+    (a_block, a_nodes, a_copies, a), (b_block, b_nodes, b_copies, b) = left, right
+    found: list = []
+    _close(a, b, np.arange(len(a)), np.arange(len(b)), reach, least, found)
+    i, j = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 2
+    if a_block == b_block:
+        i, j = i[i != j], j[i != j]
+        b_links = np.zeros(len(b))
+    else:
+        b_links = np.bincount(j, a_copies[i], len(b))
+    if not len(i):
+        return
+    a_links = np.bincount(i, b_copies[j], len(a))
+    one, two = star_edges(a_nodes[i], b_nodes[j])
+    nodes = np.concatenate([a_nodes[a_links > 0], b_nodes[b_links > 0]])
+    links = np.concatenate([a_links[a_links > 0], b_links[b_links > 0]]).astype(np.int64)
+    columns = [
+        pa.array(np.concatenate([nodes, one])),
+        pa.concat_arrays([pa.nulls(len(nodes), pa.int64()), pa.array(two)]),
+        pa.concat_arrays([pa.array(links), pa.nulls(len(one), pa.int64())]),
+    ]
+    yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "n"])
+
+
+def _near_blocks(blocks: DataFrame, reach: float, width: int) -> DataFrame:
+    """(left, right) of all blocks of one group whose boxes are within ``reach``, left <= right.
+
+    Blocks meet in the cells of the first dimensions, each pair only in the
+    lowest cell that both cover.
+    """
+    boxes = blocks.select("group", F.struct("block", "low", "high").alias("box"))
+    cell = lambda side, k: F.floor(F.get(F.col(f"box.{side}"), F.lit(k)) / reach)
+    dimensions = range(min(MET, width))
+
+    def covered(name: str, margin: int) -> DataFrame:
+        rows = boxes
+        for k in dimensions:
+            rows = rows.withColumn(f"cell{k}", F.explode(F.sequence(cell("low", k) - margin, cell("high", k) + margin)))
+        lows = F.array(*(cell("low", k) - margin for k in dimensions))
+        return rows.withColumn(f"{name}_lows", lows).withColumnRenamed("box", name)
+
+    gaps = F.zip_with(F.zip_with("x.low", "y.high", lambda p, q: p - q), F.zip_with("y.low", "x.high", lambda p, q: p - q), lambda p, q: F.greatest(p, q, F.lit(0.0)))
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, g: total + g * g)
+    met = covered("x", 1).join(covered("y", 0), ["group", *(f"cell{k}" for k in dimensions)])
+    for k in dimensions:
+        met = met.where(F.col(f"cell{k}") == F.greatest(F.get("x_lows", F.lit(k)), F.get("y_lows", F.lit(k))))
+    near = (F.col("x.block") <= F.col("y.block")) & (apart <= reach * reach)
+    return met.where(near).select(F.col("x.block").alias("left"), F.col("y.block").alias("right"))
+
+
+def _units(pairs: DataFrame) -> DataFrame:
+    """(unit, partner, block): which blocks travel together.
+
+    A unit is a run of neighbouring blocks with a share of the blocks near any
+    of them, so a block is sent once for each run and not once for each pair.
+    """
+    run = F.shiftright("left", NEIGHBOURS.bit_length() - 1)
+    near = pairs.select(run.alias("run"), "left", "right")
+    partners = near.select("run", "right").distinct().select("run", "right", F.floor(F.row_number().over(Window.partitionBy("run").orderBy("right")) / PARTNERS).alias("share"))
+    unit = F.struct("run", "share").alias("unit")
+    own = near.join(partners, ["run", "right"]).select(unit, F.lit(False).alias("partner"), F.col("left").alias("block")).distinct()
+    return own.unionByName(partners.select(unit, F.lit(True).alias("partner"), F.col("right").alias("block")))
 
 
 def embedding_links(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98) -> DataFrame:
@@ -139,20 +200,12 @@ def embedding_links(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
             return pa.array(list(_unit(vector) @ basis), pa.list_(pa.float64()))
 
         turned = classes.where(F.size("vector") == width).select(F.xxhash64("label").alias("group"), "node", "copies", turn("vector").alias("turned"))
-        cells = [F.floor(F.get("turned", F.lit(k)) / reach) for k in range(min(ORDERED, width))]
+        cells = [F.floor(F.get("turned", F.lit(k)) / reach) for k in range(min(BOXED, width))]
         ordered = turned.repartitionByRange("group", *cells).sortWithinPartitions("group", *cells)
         blocks = stored(ordered.mapInArrow(_blocks, "block long, group long, low array<double>, high array<double>, nodes binary, copies binary, vectors binary"), "embedding-blocks")
-        boxes = blocks.select("block", "group", "low", "high")
-        first, last = F.floor(F.get("low", F.lit(0)) / reach), F.floor(F.get("high", F.lit(0)) / reach)
-        near = boxes.select(F.struct("block", "low", "high").alias("x"), "group", F.explode(F.sequence(first - 1, last + 1)).alias("cell"))
-        there = boxes.select(F.struct("block", "low", "high").alias("y"), "group", F.explode(F.sequence(first, last)).alias("cell"))
-        gaps = F.zip_with(
-            F.zip_with("x.low", "y.high", lambda p, q: p - q), F.zip_with("y.low", "x.high", lambda p, q: p - q), lambda p, q: F.greatest(p, q, F.lit(0.0))
-        )
-        apart = F.aggregate(gaps, F.lit(0.0), lambda total, g: total + g * g)
-        pairs = near.join(there, ["group", "cell"]).where(F.col("x.block") <= F.col("y.block")).where(apart <= reach * reach).select(F.col("x.block").alias("left"), F.col("y.block").alias("right")).distinct()
-        data = lambda side, key: blocks.select(F.col("block").alias(key), F.struct("block", "nodes", "copies", "vectors").alias(side))
-        found = pairs.join(data("a", "left"), "left").join(data("b", "right"), "right").select("a", "b").mapInArrow(partial(_joined, least), "a long, b long, n long")
+        units = _units(stored(_near_blocks(blocks, reach, width), "embedding-pairs"))
+        sent = units.join(blocks.select("block", "nodes", "copies", "vectors"), "block").repartition("unit").sortWithinPartitions("unit", "partner")
+        found = sent.select("unit", "partner", "block", "nodes", "copies", "vectors").mapInArrow(partial(_joined, least), "a long, b long, n long")
         links = found if links is None else links.unionByName(found)
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
