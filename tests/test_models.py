@@ -102,3 +102,19 @@ def test_raw_prediction_scores_rank_leaf_counts(planted):
     by_raw = X.holdout(planted, M.fit_tree, DAYPART, score_col="rawPrediction").auc
     assert 0.0 <= by_raw <= 1.0
     assert by_probability > by_raw
+
+
+def test_boosted_trees_learn_from_bounded_lots(spark):
+    # Made-up rows: purchases depend on one of 500 prices and on the hour.
+    rows = spark.range(60_000).select((F.col("id") % 500).cast("double").alias("price"), (F.col("id") % 24).cast("int").alias("hour"))
+    rows = rows.withColumn("label", (F.col("price") + 4 * F.col("hour") < 200).cast("int")).persist()
+    bins = M.value_bins(rows, ["price", "hour"], 32)
+    assert [len(s) - 1 for s in bins.getSplitsArray()] == [32, 24]
+    for most, largest in ((1 << 17, 1), (5_000, 12)):
+        dealt = M.lots(bins.transform(rows), bins.getOutputCols(), "label", most).agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
+        assert dealt[0] <= most + 2 * 32 * 24 and dealt[1] == pytest.approx(60_000) and dealt[2] <= largest
+    model = M.fit_boosted(rows, ["price", "hour"], max_iter=5)
+    counted = M.score_counts(model, rows)
+    assert counted.agg(F.sum("rows")).first()[0] == 60_000
+    assert roc_auc(counted, "score", weight_col="rows") == pytest.approx(roc_auc(M.score(model, rows)), abs=1e-12) and roc_auc(counted, "score", weight_col="rows") > 0.97
+    rows.unpersist()
