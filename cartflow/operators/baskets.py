@@ -62,8 +62,10 @@ def frequent_paths(events: DataFrame, least_users: int = 5, least_share: float =
     A path has two or more different products. A session follows it by viewing
     them one after another, each in a later second; other views may lie
     between. Listed are paths of at least ``least_users`` users and
-    ``least_share`` of all. They grow product by product: only listed paths are
-    extended, and only by a product that often follows their last one.
+    ``least_share`` of all. They grow product by product: a listed path is
+    extended by a product only if the path without its first product, so
+    extended, is listed too. Sessions, products and paths have numbers
+    meanwhile, since the rows of a step are many.
     """
     spark = events.sparkSession
     keys = (*SESSION, "product_id")
@@ -75,23 +77,31 @@ def frequent_paths(events: DataFrame, least_users: int = 5, least_share: float =
         users = rows.select(*by, "user_id").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("users"))
         return users.where(F.col("users") >= least)
 
-    views = views.join(often(views, "product_id").drop("users"), "product_id", "left_semi")
-    following = views.select(*SESSION, F.col("product_id").alias("next"), "times")
-    now = views.select(*SESSION, F.array("product_id").alias("path"), F.get("times", F.lit(0)).alias("end"))
-    found, pairs = None, None
+    number = F.monotonically_increasing_id()
+    products = staged(often(views, "product_id").where(F.col("product_id").isNotNull()).select("product_id", number.alias("next")), "path-products")
+    seen = views.where(F.col("user_id").isNotNull()).join(products, "product_id").groupBy(*SESSION).agg(F.collect_list(F.struct("next", "times")).alias("views"))
+    sessions = staged(seen.where(F.size("views") > 1).select(number.alias("session"), "user_id", "views"), "path-sessions")
+    following = sessions.select("session", F.inline("views"))
+    now = sessions.select("session", "user_id", F.inline("views")).select("session", "user_id", F.col("next").alias("before"), F.get("times", F.lit(0)).alias("end"))
+    paths = products.select(F.col("next").alias("number"), F.array("next").alias("items"), F.array("product_id").alias("path"))
+    found = None
     while True:
-        if pairs is not None:
-            now = now.withColumn("last", F.element_at("path", -1)).join(pairs, "last")
-            joined = now.join(following, [*SESSION, "next"])
+        if found is None:
+            joined = now.join(following, "session").where(F.col("before") != F.col("next"))
         else:
-            joined = now.join(following, [*SESSION])
+            rest = paths.select("number", "items", F.slice("items", 2, F.size("items")).alias("shared"))
+            ends = paths.select(F.slice("items", 1, F.size("items") - 1).alias("shared"), F.element_at("items", -1).alias("next"))
+            steps = rest.join(ends, "shared").where(~F.array_contains("items", F.col("next"))).select(F.col("number").alias("before"), "next")
+            joined = now.join(steps, "before").join(following, ["session", "next"])
         end = F.get(F.filter("times", lambda t: t > F.col("end")), F.lit(0))
-        grown = joined.where(~F.array_contains("path", F.col("next"))).select(*SESSION, F.concat("path", F.array("next")).alias("path"), end.alias("end"))
-        grown = staged(grown.where(F.col("end").isNotNull()), "path-steps")
-        paths = staged(often(grown, "path"), "paths")
+        grown = joined.select("session", "user_id", "before", "next", end.alias("end")).where(F.col("end").isNotNull())
+        grown = staged(grown, "path-steps")
+        longer = often(grown, "before", "next").join(paths.withColumnRenamed("number", "before"), "before").join(products, "next")
+        items, names = F.concat("items", F.array("next")), F.concat("path", F.array("product_id"))
+        paths = staged(longer.select("before", "next", number.alias("number"), items.alias("items"), names.alias("path"), "users"), "paths")
         if paths.isEmpty():
             return found if found is not None else spark.createDataFrame([], "path array<string>, users bigint")
-        found = paths if found is None else found.unionByName(paths)
-        if pairs is None:
-            pairs = paths.select(F.get("path", F.lit(0)).alias("last"), F.get("path", F.lit(1)).alias("next"))
-        now = grown.join(paths.drop("users"), "path", "left_semi")
+        listed = paths.select("path", "users")
+        found = listed if found is None else found.unionByName(listed)
+        now = grown.join(paths.select("before", "next", "number"), ["before", "next"]).select("session", "user_id", F.col("number").alias("before"), "end")
+        paths = paths.select("number", "items", "path")

@@ -81,6 +81,18 @@ def test_frequent_paths_match_brute_force(spark):
     assert got == want and max(map(len, got)) > 2
 
 
+def test_steps_of_paths_are_numbers(spark, monkeypatch):
+    # Made-up sessions: six users view a, b and c one after another.
+    kept = {}
+    monkeypatch.setattr(baskets, "staged", lambda df, job: kept.setdefault((job, len(kept)), df.persist()))
+    rows = [(i, "view", p, "1", f"u{u}", "a-long-session-id") for u in range(6) for i, p in enumerate("abc")]
+    assert sorted("".join(r["path"]) for r in baskets.frequent_paths(events(spark, rows)).collect()) == ["ab", "abc", "ac", "bc"]
+    steps = [df for (job, _), df in kept.items() if job == "path-steps"]
+    assert steps and all({"session": "bigint", "before": "bigint", "next": "bigint"}.items() <= dict(df.dtypes).items() for df in steps)
+    for df in kept.values():
+        df.unpersist()
+
+
 def test_no_events(spark):
     none = events(spark, [(0, "view", "a", "1", "u", None)])
     for table in (sales.monthly_sales(none), sales.with_value_scores(sales.buyer_values(none)), sales.abandoned_carts(none), sales.purchase_journeys(none), baskets.also_viewed(none), baskets.frequent_paths(none)):
