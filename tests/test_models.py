@@ -113,7 +113,7 @@ def test_boosted_trees_learn_from_bounded_lots(spark):
     for most, largest in ((1 << 17, 1), (5_000, 12)):
         dealt = M.lots(bins.transform(rows), bins.getOutputCols(), "label", most).agg(F.count("*"), F.sum("weight"), F.max("weight")).first()
         assert dealt[0] <= most + 2 * 32 * 24 and dealt[1] == pytest.approx(60_000) and dealt[2] <= largest
-    model = M.fit_boosted(rows, ["price", "hour"], max_iter=5)
+    model = M.fit_boosted(rows, ["price", "hour"], max_iter=5, most=5_000)
     counted = M.score_counts(model, rows)
     assert counted.agg(F.sum("rows")).first()[0] == 60_000
     assert roc_auc(counted, "score", weight_col="rows") == pytest.approx(roc_auc(M.score(model, rows)), abs=1e-12) and roc_auc(counted, "score", weight_col="rows") > 0.97
