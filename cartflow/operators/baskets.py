@@ -17,22 +17,40 @@ from cartflow.sources.tables import staged
 #: Products of one session that are paired within one row.
 CHUNK = 64
 
+#: Views, or pairs of products, that one task holds.
+TASK_ROWS = 1_000_000
+
 SESSION = ("user_id", "user_session")
 
 
-def session_views(events: DataFrame) -> DataFrame:
-    """Distinct (user_id, user_session, product_id) of view events in a session."""
+def session_views(events: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Distinct (user_id, user_session, product_id) of view events in a session, whole sessions to a task."""
     keys = (*SESSION, "product_id")
     known = [F.col(c).isNotNull() for c in keys]
-    return events.where((F.col("event_type") == "view") & known[0] & known[1] & known[2]).select(*keys).distinct()
+    views = staged(events.where((F.col("event_type") == "view") & known[0] & known[1] & known[2]).select(*keys), "session-views")
+    return views.repartition(tasks_for(views.count(), task_rows), *SESSION).distinct()
 
 
-def viewed_pairs(views: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """(user_id, a, b) with a < b: products that a user viewed in one session, once for each session."""
+def tasks_for(rows: float, task_rows: int = TASK_ROWS) -> int:
+    """Tasks that hold about ``task_rows`` of ``rows`` each."""
+    return max(1, math.ceil(rows / task_rows))
+
+
+def view_blocks(views: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """(user_id, user_session, chunks, chunk, products): each session's products in blocks of about ``chunk``."""
     size = F.count(F.lit(1)).over(Window.partitionBy(*SESSION))
     sized = views.withColumn("chunks", F.ceil(size / chunk).cast("int"))
     sized = sized.withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int"))
-    blocks = sized.groupBy(*SESSION, "chunks", "chunk").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    return sized.groupBy(*SESSION, "chunks", "chunk").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+
+
+def viewed_pairs(views: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """(user_id, a, b) with a < b: products that a user viewed in one session, once for each session."""
+    return block_pairs(view_blocks(views, chunk))
+
+
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """The pairs of ``viewed_pairs`` from the blocks of all sessions."""
     pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     rest = lambda i: F.slice("products", i + 2, F.size("products"))
     within = blocks.select("user_id", F.explode(F.flatten(F.transform("products", lambda a, i: F.transform(rest(i), lambda b: pair(a, b))))).alias("pair"))
@@ -43,15 +61,26 @@ def viewed_pairs(views: DataFrame, chunk: int = CHUNK) -> DataFrame:
     return within.unionByName(across).select("user_id", "pair.a", "pair.b")
 
 
-def also_viewed(events: DataFrame, most: int = 10, chunk: int = CHUNK) -> DataFrame:
+def count_pairs(blocks: DataFrame) -> float:
+    """How many rows ``block_pairs`` has."""
+    sizes = blocks.groupBy(*SESSION).agg(F.sum(F.size("products")).cast("double").alias("n"))
+    return sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
+
+
+def also_viewed(events: DataFrame, most: int = 10, chunk: int = CHUNK, task_rows: int = TASK_ROWS) -> DataFrame:
     """For each product the ``most`` others that the greatest number of users viewed in the same session.
 
     A user counts once for a pair, however often they saw both. Ties go to the
     smaller product id as text. Products never seen with another have no row.
+    The number of tasks follows the number of views and pairs, so a task's memory
+    does not grow with the table.
     """
-    pairs = viewed_pairs(session_views(events), chunk).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_users"))
+    blocks = staged(view_blocks(session_views(events, task_rows), chunk), "view-blocks")
+    tasks = tasks_for(count_pairs(blocks), task_rows)
+    # Dealt by pair, all users of a pair meet in one task: they are told apart and counted there.
+    pairs = block_pairs(blocks).repartition(tasks, "a", "b").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_users"))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("also_viewed")), F.struct(F.col("b").alias("product_id"), F.col("a").alias("also_viewed")))
-    both = pairs.select(F.inline(sides), "shared_users")
+    both = pairs.select(F.inline(sides), "shared_users").repartition(tasks, "product_id")
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("shared_users"), "also_viewed"))
     return both.withColumn("rank", rank).where(F.col("rank") <= most).select("product_id", "rank", "also_viewed", "shared_users")
 

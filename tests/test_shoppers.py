@@ -41,6 +41,13 @@ def test_chunks_of_a_long_session_give_every_pair_once(spark):
     assert baskets.also_viewed(events(spark, rows), most=3, chunk=7).count() == 150
 
 
+def test_pairs_are_dealt_over_more_tasks_when_there_are_more(spark):
+    rows = events(spark, [(i, "view", f"p{i:02}", "1", u, "s") for i in range(30) for u in "uv"])
+    few, many = (baskets.also_viewed(rows, most=4, task_rows=n) for n in (1000, 100))
+    assert [t.rdd.getNumPartitions() for t in (few, many)] == [1, 9]  # 870 pairs
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_a_purchase_closes_carts_of_its_second_and_before(spark):
     rows = [(0, "cart", "a", "2", "u", "s"), (0, "purchase", "a", "2", "u", "t"), (0, "cart", "b", "2", "u", "s"), (0, "cart", "b", " 3 ", "u", "s"), (-5, "purchase", "b", "2", "u", "s"), (5, "view", "b", "9", "u", "s")]
     (got,) = sales.abandoned_carts(events(spark, rows)).collect()
