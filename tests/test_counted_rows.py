@@ -45,3 +45,10 @@ def test_models_of_counted_rows_agree_with_those_of_single_rows(features, monkey
     for row in X.model_comparison(features).collect():
         assert row["test_rows"] == want[row["model"]]["test_rows"]
         assert row["auc"] == pytest.approx(want[row["model"]]["auc"], abs=1e-3)
+
+
+def test_model_of_all_counted_rows(features, monkeypatch):
+    few_single(monkeypatch)
+    model = X.fitted(features, M.fit_tree, DAYPART, all_rows=True)
+    assert model.stages[-1].transform(M.PipelineModel(model.stages[:-1]).transform(features)).count() == 4000
+    assert sum(M.row_total(M.score_counts(model, features.where(f"label = {k}"))) for k in (0, 1)) == 4000
