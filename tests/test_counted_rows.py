@@ -37,6 +37,12 @@ def test_counted_rows_stand_for_all(features):
 
 
 
+def test_confusion_matrix_counts_every_held_out_row(features, monkeypatch):
+    few_single(monkeypatch)
+    ev = X.holdout(features, lambda df, cols: M.fit_boosted(df, cols, max_iter=2), BASIC, confusion=True)
+    assert sum(ev.cells.values()) == ev.test_rows == 4000 - ev.train_rows == X.split(X.prepared(features, BASIC))[1].count()
+
+
 def test_models_of_counted_rows_agree_with_those_of_single_rows(features, monkeypatch):
     fits = [f for f in X.MODEL_VARIANTS if f[0] != "boosted_basic"]
     monkeypatch.setattr(X, "MODEL_VARIANTS", fits)
