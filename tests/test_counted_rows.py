@@ -36,6 +36,11 @@ def test_counted_rows_stand_for_all(features):
     rows.unpersist()
 
 
+def test_quantiles_of_counted_rows_weigh_them(spark):
+    rows = spark.range(100).select(F.col("id").cast("double").alias("x"), F.when(F.col("id") < 10, 91).otherwise(1).alias("rows"))
+    cuts = M.value_bins(rows, ["x"], 4).getSplitsArray()[0][1:-1]
+    assert cuts == [2.0, 5.0, 8.0]  # 1,000 rows, 910 of them below 10
+
 
 def test_confusion_matrix_counts_every_held_out_row(features, monkeypatch):
     few_single(monkeypatch)
