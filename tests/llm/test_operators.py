@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -167,6 +168,30 @@ def test_language_model_learns_rare_pairs(spark):
     assert got[900]["score"] > got[901]["score"] + 1 and got[900]["base_score"] == pytest.approx(got[901]["base_score"])
 
 
+def test_language_model_stores_less_than_a_third_of_the_texts(spark):
+    # Made-up words, few of them frequent.
+    rng = random.Random(5)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(500)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("language-model-*/*.parquet"))
+    before = stored()
+    assert language_model.language_model_scores(docs, learn="doc_id % 7 != 2").count() == 400
+    assert 3 * (stored() - before) < sum(map(len, texts))
+
+
+def test_language_model_scores_frequent_pairs_alike_in_any_lot(spark, monkeypatch):
+    # Made-up words; "a b" stands in every text.
+    rng = random.Random(6)
+    texts = [" ".join(["a b", *(rng.choice("abcdefgh") for _ in range(20))]) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(language_model, "BRANCH", 100)
+    scores = []
+    for least in (1 << 40, 5):
+        monkeypatch.setattr(language_model, "OFTEN", least)
+        scores.append({r["doc_id"]: r["score"] for r in language_model.language_model_scores(docs, learn="doc_id % 7 != 2").collect()})
+    assert scores[0].keys() == scores[1].keys() and scores[1] == pytest.approx(scores[0], rel=1e-6)
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     # An invented lexicon.
     matcher = toxicity.Matcher(toxicity.Lexicon(words={"blockhead": 0.97, "dunce": 0.97}, stems={"grubl": 0.97}, innocent=frozenset({"dance"})))
