@@ -34,7 +34,10 @@ STRENGTH = 1.0
 SWEEPS, BURN_IN = 8, 3
 #: Rows that are counted or seated at once.
 ROWS = 1 << 20
-SLICE = 1 << 20
+#: Bytes of text that are hashed at once; hashing takes many times as much memory.
+SLICE = 1 << 18
+#: Tokens whose scores are added to those of their texts at once.
+SUMMED = 1 << 18
 #: Rows of packed restaurants that reach Python at once.
 PACKED_ROWS = 4
 END = b"\n"
@@ -170,26 +173,36 @@ def _deal(shared, buckets: int, least: int, batches: Iterator[pa.RecordBatch]) -
     find, times, branches = shared.value
     gains = np.log10(times + 1.0)
     at = TaskContext.get().partitionId() << 40
-    held: list[tuple[np.ndarray, ...]] = []
+    held: list[list[np.ndarray]] = []
+
+    def in_large(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places after a word with a large restaurant, and that word's row."""
+        large = np.flatnonzero((before > 0) & (before <= len(branches)))
+        return large, _rows(before[large], len(times))
+
+    def bucket_of(before: np.ndarray, names: np.ndarray) -> np.ndarray:
+        large, row = in_large(before)
+        keys = before * np.uint64(MULTIPLIERS[0]) + np.uint64(1)
+        keys[large] += mixed(names[large]) % branches[row].astype(np.uint64) * np.uint64(MULTIPLIERS[1])
+        return (mixed(keys) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
 
     def dealt(kind: pa.DataType) -> pa.RecordBatch:
-        before, names, owners = (np.concatenate(x) for x in zip(*held))
+        before, names, owners, bucket = (np.concatenate([h.pop(0) for h in held]) for _ in range(4))
         held.clear()
-        row = _rows(before, len(times))
-        branch = np.zeros(len(names), np.uint64)
-        large = np.flatnonzero((row >= 0) & (row < len(branches)))
-        branch[large] = mixed(names[large]) % branches[row[large]].astype(np.uint64)
-        bucket = (mixed(before * np.uint64(MULTIPLIERS[0]) + branch * np.uint64(MULTIPLIERS[1]) + np.uint64(1)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
-        pair = row[large] << 32 | (_rows(names[large], len(times)) + 1)
-        _, back, n = np.unique(pair, return_inverse=True, return_counts=True)
-        often = large[(n >= least)[back] & (pair & 0xFFFFFFFF > 0)]
-        often = often[np.lexsort((names[often], before[often]))]
-        apart = np.split(often, 1 + np.flatnonzero((np.diff(names[often]) != 0) | (np.diff(before[often]) != 0))) if len(often) else []
+        large, row = in_large(before)
+        pair = row << 32 | (_rows(names[large], len(times)) + 1)
+        order = np.argsort(pair, kind="stable")
+        pair = pair[order]
+        starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]) if len(pair) else order
+        n = np.diff(np.r_[starts, len(pair)])
+        often = np.flatnonzero((n >= least) & (pair[starts] & 0xFFFFFFFF > 0))
+        apart = [large[order[starts[k] : starts[k] + n[k]]] for k in often]
+        del row, large, pair, order, starts, n
         lots = [(int(bucket[x[0]]), [_packed(v) for v in (before[x[:1]], names[x[:1]], np.array([(owners[x] & 1).sum(), len(x)]), owners[x] >> 1)]) for x in apart]
-        if len(often):
-            before, names, owners, bucket = (np.delete(x, often) for x in (before, names, owners, bucket))
+        for x in apart:
+            bucket[x] = buckets  # after the last one, and so in no lot below
         order = np.argsort(bucket, kind="stable")
-        cuts = np.r_[0, np.cumsum(np.bincount(bucket, minlength=buckets))]
+        cuts = np.r_[0, np.cumsum(np.bincount(bucket, minlength=buckets)[:buckets])]
         filled = np.flatnonzero(np.diff(cuts))
         lots += [(int(k), [_packed(x[order[cuts[k] : cuts[k + 1]]]) for x in (before, names, owners)]) for k in filled]
         nothing = [pa.nulls(len(lots), t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.float64())]
@@ -211,7 +224,8 @@ def _deal(shared, buckets: int, least: int, batches: Iterator[pa.RecordBatch]) -
                 known += np.bincount(owner[seen], minlength=n)
                 base += np.bincount(owner[seen], gains[row[seen]], n)
                 names = np.where(seen, (row + 1).astype(np.uint64), codes)
-                held.append((np.concatenate([last, names[:-1]]), names, (at + owner) * 2 + learn[owner]))
+                before = np.concatenate([last, names[:-1]])
+                held.append([before, names, (at + owner) * 2 + learn[owner], bucket_of(before, names)])
                 last = names[-1:]
                 if sum(len(h[0]) for h in held) >= 2 * ROWS:
                     yield dealt(kind)
@@ -315,23 +329,29 @@ def _customers(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *(pa.array(c / (SWEEPS - BURN_IN)) for c in columns[1:])], names=["code", "laid", "customers"])
 
 
+def _added(texts: np.ndarray, sums: np.ndarray, owners: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums for sorted ``texts`` with the ``scores`` of more tokens; ``sums`` is changed in place."""
+    owners, back = np.unique(owners, return_inverse=True)
+    scores = np.bincount(back, scores, len(owners))
+    place = np.searchsorted(texts, owners)
+    new = np.r_[texts, -1][place] != owners
+    sums[place[~new]] += scores[~new]
+    if not new.any():
+        return texts, sums
+    return np.insert(texts, place[new], owners[new]), np.insert(sums, place[new], scores[new])
+
+
 def _judge(shared, common: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(at, score) of each text's common words, or (at, code, own, passed) of each other word.
 
     A word's probability is ``own``, its share in its context, and ``passed`` times that in the parent.
     """
     alone, whole = shared.value
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> None:
-        texts, scores = (np.concatenate(x) for x in zip(*held))
-        texts, back = np.unique(texts, return_inverse=True)
-        held[:] = [(texts, np.bincount(back, scores, len(texts)))]
+    sums = np.zeros(0, np.int64), np.zeros(0)
 
-    def sums() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names=["at", "score"])
-
-    for row, customers, laid, pairs, names, count, tables, sizes, owners in _restaurants(batches):
+    def judged(restaurants: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The text of each token, and what is known of its word."""
+        row, customers, laid, pairs, names, count, tables, sizes, owners = restaurants
         laid = laid / (SWEEPS - BURN_IN)
         large = np.flatnonzero((row >= 0) & (row < len(whole)))
         laid[large] = whole[row[large]]
@@ -341,18 +361,20 @@ def _judge(shared, common: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[
         chosen = (word >= 0) == common
         owners, n = owners[np.repeat(chosen, sizes)], sizes[chosen]
         if common:
-            value = np.log10(own[chosen] + passed[chosen] * alone[word[chosen]])
-            held.append((owners, np.repeat(value, n)))
-            if sum(len(h[0]) for h in held) >= 2 * ROWS:
-                merged()
-                if len(held[0][0]) >= ROWS:
-                    yield sums()
-        else:
-            columns = (np.repeat(x[chosen], n) for x in (names.view(np.int64), own.astype(np.float32), passed.astype(np.float32)))
-            yield pa.RecordBatch.from_arrays([pa.array(owners), *map(pa.array, columns)], names=["at", "code", "own", "passed"])
-    if held:
-        merged()
-        yield sums()
+            return owners, np.repeat(np.log10(own[chosen] + passed[chosen] * alone[word[chosen]]), n)
+        return owners, *(np.repeat(x[chosen], n) for x in (names.view(np.int64), own.astype(np.float32), passed.astype(np.float32)))
+
+    for columns in map(judged, _restaurants(batches)):
+        if not common:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["at", "code", "own", "passed"])
+            continue
+        for start in range(0, len(columns[0]), SUMMED):
+            sums = _added(*sums, *(x[start : start + SUMMED] for x in columns))
+            if len(sums[0]) >= 2 * ROWS:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], names=["at", "score"])
+                sums = np.zeros(0, np.int64), np.zeros(0)
+    if len(sums[0]):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], names=["at", "score"])
 
 
 def _seat_parent(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +195,44 @@ def test_language_model_scores_frequent_pairs_alike_in_any_lot(spark, monkeypatc
     assert scores[0].keys() == scores[1].keys() and scores[1] == pytest.approx(scores[0], rel=1e-6)
 
 
+def peak_bytes(job):
+    """What a job returns, and the most memory it held at once."""
+    tracemalloc.start()
+    try:
+        return job(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_language_model_deals_tokens_in_little_memory(monkeypatch):
+    # Made-up words; the first hundred have large restaurants.
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 1000, 1500)).encode() for _ in range(1500)]
+    codes = np.unique(np.concatenate([c for c, _ in language_model._tokens(texts)]))
+    shared = SimpleNamespace(value=(language_model.Lookup(codes), np.full(len(codes), 9), np.full(100, 3)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(texts), pa.array([True] * 1500)], names=["doc_id", "text", "learn"])
+    tokens = 1501 * 1500
+    size, most = peak_bytes(lambda: sum(sum(len(language_model._unpacked(x[2].as_py(), np.int64)) for x in b.column("packed") if x.is_valid) for b in language_model._deal(shared, 5, 1 << 40, iter([batch]))))
+    assert size == tokens and most < 75 * tokens
+
+
+def test_language_model_sums_scores_in_little_memory():
+    rng = np.random.default_rng(8)
+    words, tokens, texts = 1000, 1 << 20, 1 << 17
+    sizes = np.full(words, tokens // words) + (np.arange(words) < tokens % words)
+    lots = [rng.integers(0, texts, tokens) for _ in range(3)]
+    one = np.ones(1, np.int64)
+    packed = lambda owners: [language_model._packed(x) for x in (0 * one, tokens * one, 5 * words * one, words * one, np.arange(1, words + 1).astype(np.uint64), sizes, np.full(words, 5), sizes, owners)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([packed(x)], pa.list_(pa.binary()))], names=["packed"]) for x in lots]
+    alone = np.arange(1, words + 1) / words**2
+    got, most = peak_bytes(lambda: list(language_model._judge(SimpleNamespace(value=(alone, np.zeros(0))), True, iter(batches))))
+    score = np.log10((sizes - 0.7) / (1 + tokens) + (1 + 0.7 * words) / (1 + tokens) * alone)
+    want = sum(np.bincount(x, np.repeat(score, sizes), texts) for x in lots)
+    sums = np.bincount(np.concatenate([b.column(0) for b in got]), np.concatenate([b.column(1) for b in got]), texts)
+    assert sums == pytest.approx(want) and most < 90 * tokens
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotations():
     # An invented lexicon.
     matcher = toxicity.Matcher(toxicity.Lexicon(words={"blockhead": 0.97, "dunce": 0.97}, stems={"grubl": 0.97}, innocent=frozenset({"dance"})))
