op11_inner_products: sum products of whole blocks as matrix products

Symptom: The search for the largest inner products spent nearly all of its time in Python, and its CPU seconds grew faster than the table.
Evidence: On 51,282 vectors 1977 of 2350 task seconds a GB were Python's. Where all directions weigh about the same, 95 % of the candidates pass the first check of the partial sums, and each pair's coordinates were then copied and summed on their own.
Fix: Partial sums now grow for a whole block as matrix products until under 1 % of its pairs are left, and checks that could drop hardly any pair are skipped. The starting bound comes from one matrix product with the longest vectors. Bounds and exact products of the survivors are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 198 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 26 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 14424 -> 1032 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 560 -> 26 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 286 -> 212 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -6,7 +6,8 @@ only strips whose longest vector could still do better, and leaves a strip as
 soon as the rest is too short. Within a strip products are summed along rotated
 dimensions, the most telling first, and a candidate is dropped once the part
 summed so far and the Cauchy-Schwarz bound of the remainder cannot reach the
-query's best. Survivors get their exact product.
+query's best. Sums grow for whole blocks at once, as matrix products, until few
+candidates are left. These survivors get their exact product.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ BLOCK = 512
 #: Vectors that the rotation is fitted to. Any rotation gives the same result.
 SAMPLE = 10_000
 #: Shares of the dimensions after which partial sums are checked.
-CHECKS = (0.25, 0.5, 0.75)
+CHECKS = (0.25, 0.5, 0.75, 1)
+#: Share of a block's pairs below which exact products cost less than longer sums.
+FEW = 0.01
 #: Relative rounding allowance of all bounds.
 SLACK = 1e-9
 EXACT = 2.0**53
@@ -87,6 +91,21 @@ class Best:
         self.query, self.score, self.id = query[keep], score[keep], id[keep]
 
 
+def candidates(queries: Side, block: Side, cuts: list[int], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector), by position, whose product may reach the query's ``least``."""
+    # Where the remainders alone reach that far, a check would drop hardly any pair.
+    far = np.median(queries.rest, 0) * np.median(block.rest, 0) >= np.median(least)
+    checks = [k for k in range(len(cuts)) if k == len(cuts) - 1 or not far[k]]
+    sums, done = 0.0, 0
+    for k in checks:
+        sums = sums + queries.turned[:, done : cuts[k]] @ block.turned[:, done : cuts[k]].T
+        done = cuts[k]
+        near = sums + np.outer(queries.rest[:, k], block.rest[:, k]) >= least[:, None]
+        if np.count_nonzero(near) < FEW * near.size:
+            break
+    return np.nonzero(near)
+
+
 def visit(queries: Side, strip: Side, cuts: list[int], best: Best) -> None:
     """Add what ``strip`` (longest first) holds to the queries' best."""
     for start in range(0, len(strip.ids), BLOCK):
@@ -95,14 +114,7 @@ def visit(queries: Side, strip: Side, cuts: list[int], best: Best) -> None:
         open_ = np.flatnonzero(queries.length * block.length[0] + slack >= best.least)
         if not len(open_):
             return
-        least = best.least[open_] - slack[open_]
-        sums = queries.turned[open_, : cuts[0]] @ block.turned[:, : cuts[0]].T
-        i, j = np.nonzero(sums + np.outer(queries.rest[open_, 0], block.rest[:, 0]) >= least[:, None])
-        sums = sums[i, j]
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:]), 1):
-            sums = sums + np.einsum("ij,ij->i", queries.turned[open_[i], a:b], block.turned[j, a:b])
-            good = sums + queries.rest[open_[i], k] * block.rest[j, k] >= least[i]
-            i, j, sums = i[good], j[good], sums[good]
+        i, j = candidates(queries.part(open_), block, cuts, best.least[open_] - slack[open_])
         i = open_[i]
         other = queries.ids[i] != block.ids[j]
         i, j = i[other], j[other]
@@ -111,8 +123,19 @@ def visit(queries: Side, strip: Side, cuts: list[int], best: Best) -> None:
         best.add(i[good], score[good], block.ids[j[good]])
 
 
+def least_best(queries: Side, head: Side, k: int) -> np.ndarray:
+    """A lower bound of each query's k-th best product, from the vectors in ``head``."""
+    if len(head.ids) < k:
+        return np.full(len(queries.ids), -np.inf)
+    products = queries.whole @ head.whole.T
+    products[queries.ids[:, None] == head.ids] = -np.inf
+    kth = np.partition(products, -k, 1)[:, -k]
+    return np.minimum(kth, 2.0**63) - SLACK * (1 + queries.length * head.length.max())
+
+
 def _side(batch: pa.RecordBatch | pa.Table, turn: np.ndarray, cuts: list[int]) -> Side:
-    return Side(batch["id"].to_numpy(), np.stack(batch["x"].to_numpy(zero_copy_only=False)), turn, cuts)
+    components = pc.list_flatten(batch["x"]).to_numpy(zero_copy_only=False)
+    return Side(batch["id"].to_numpy(), components.reshape(batch.num_rows, -1), turn, cuts)
 
 
 def _started(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +145,9 @@ def _started(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for start in range(0, whole.num_rows, BLOCK):
             batch = whole.slice(start, BLOCK)
             queries = _side(batch, turn, cuts)
-            best = Best(np.full(batch.num_rows, -np.inf), k)
-            visit(queries, head, cuts, best)
-            reach = np.where(best.least > 0, best.least * (1 - 2 * SLACK) / np.maximum(queries.length, 1e-300), 0.0)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["x"], pa.array(best.least), pa.array(reach)], names=["id", "x", "least", "reach"])
+            least = least_best(queries, head, k)
+            reach = np.where(least > 0, least * (1 - 2 * SLACK) / np.maximum(queries.length, 1e-300), 0.0)
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["x"], pa.array(least), pa.array(reach)], names=["id", "x", "least", "reach"])
 
 
 def _searched(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

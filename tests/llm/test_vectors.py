@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,30 @@ def test_search_of_few_large_or_no_vectors(spark):
     assert search(table.where("false"), "true").count() == 0
     assert search(table, "vec_id is null").count() == 0
     assert search(vector_table(spark, [[], []]), "true").select(F.sum("score")).first()[0] == 0
+
+
+def test_directions_of_equal_weight_need_no_copy_of_vectors_for_each_pair():
+    x = np.random.default_rng(8).integers(-9, 10, (512, 64))
+    cuts = [16, 32, 48, 64]
+    side = top_products.Side(np.arange(512), x, np.eye(64), cuts)
+    products = x @ x.T
+    np.fill_diagonal(products, -(10**6))
+    least = np.sort(products)[:, -30].astype(float)
+    best = top_products.Best(least, 5)
+    tracemalloc.start()
+    top_products.visit(side, side, cuts, best)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best.score.reshape(512, 5).tolist() == np.sort(products)[:, :-6:-1].tolist()
+    assert peak < 512 * 512 * 16 * 8  # sixteen dimensions of every pair would take as much
+
+
+@pytest.mark.parametrize("k", [3, 40, 41])
+def test_start_is_the_kth_best_of_the_longest_vectors(k):
+    x = np.random.default_rng(9).integers(-9, 10, (40, 4))
+    ids = np.r_[np.arange(39), 0]  # one id twice
+    side = top_products.Side(ids, x, np.eye(4), [4])
+    products = np.where(ids[:, None] == ids, -np.inf, x @ x.T)
+    want = np.sort(products)[:, -k] if k <= 40 else np.full(40, -np.inf)
+    got = top_products.least_best(side, side, k)
+    assert (got <= want).all() and np.allclose(got, want, atol=1e-5)
