op11_inner_products: check each block of partial sums once

Symptom: Comparing partial sums with the bounds cost the search more than the sums themselves.
Evidence: In a profile of one strip, 0.11 of 0.19 seconds went into the sums and checks of whole blocks, while one full matrix product takes 0.02. Where directions weigh alike, the early checks dropped too few pairs to end the sums.
Fix: One query in 32 is summed first and tells after how many dimensions under 1 % of the pairs are left. The whole block is summed and checked once, at that point.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 198 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 26 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 14424 -> 1032 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 560 -> 26 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 286 -> 212 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -6,8 +6,8 @@ only strips whose longest vector could still do better, and leaves a strip as
 soon as the rest is too short. Within a strip products are summed along rotated
 dimensions, the most telling first, and a candidate is dropped once the part
 summed so far and the Cauchy-Schwarz bound of the remainder cannot reach the
-query's best. Sums grow for whole blocks at once, as matrix products, until few
-candidates are left. These survivors get their exact product.
+query's best. A few queries tell after how many dimensions few candidates are left;
+the whole block is summed that far, as one matrix product. Survivors get their exact product.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ BLOCK = 512
 SAMPLE = 10_000
 #: Shares of the dimensions after which partial sums are checked.
 CHECKS = (0.25, 0.5, 0.75, 1)
+#: One query in so many tells how far a block's products have to be summed.
+PROBE = 32
 #: Share of a block's pairs below which exact products cost less than longer sums.
 FEW = 0.01
 #: Relative rounding allowance of all bounds.
@@ -93,17 +95,14 @@ class Best:
 
 def candidates(queries: Side, block: Side, cuts: list[int], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector), by position, whose product may reach the query's ``least``."""
-    # Where the remainders alone reach that far, a check would drop hardly any pair.
-    far = np.median(queries.rest, 0) * np.median(block.rest, 0) >= np.median(least)
-    checks = [k for k in range(len(cuts)) if k == len(cuts) - 1 or not far[k]]
-    sums, done = 0.0, 0
-    for k in checks:
-        sums = sums + queries.turned[:, done : cuts[k]] @ block.turned[:, done : cuts[k]].T
-        done = cuts[k]
-        near = sums + np.outer(queries.rest[:, k], block.rest[:, k]) >= least[:, None]
-        if np.count_nonzero(near) < FEW * near.size:
-            break
-    return np.nonzero(near)
+
+    def near(rows: slice, k: int) -> np.ndarray:
+        sums = queries.turned[rows, : cuts[k]] @ block.turned[:, : cuts[k]].T
+        return sums + np.outer(queries.rest[rows, k], block.rest[:, k]) >= least[rows, None]
+
+    some = slice(None, None, PROBE)
+    enough = (k for k in range(len(cuts) - 1) if near(some, k).mean() < FEW)
+    return np.nonzero(near(slice(None), next(enough, len(cuts) - 1)))
 
 
 def visit(queries: Side, strip: Side, cuts: list[int], best: Best) -> None:

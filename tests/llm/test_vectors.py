@@ -119,3 +119,14 @@ def test_start_is_the_kth_best_of_the_longest_vectors(k):
     want = np.sort(products)[:, -k] if k <= 40 else np.full(40, -np.inf)
     got = top_products.least_best(side, side, k)
     assert (got <= want).all() and np.allclose(got, want, atol=1e-5)
+
+
+@pytest.mark.parametrize("weights", [np.ones(16), 0.5 ** np.arange(16)], ids=["equal", "falling"])
+def test_candidates_hold_every_pair_that_reaches_the_least(weights):
+    x = np.floor(np.random.default_rng(10).normal(size=(400, 16)) * weights * 1000)
+    side = top_products.Side(np.arange(400), x, np.eye(16), [4, 8, 12, 16])
+    products = x @ x.T
+    least = np.sort(products)[:, -3]
+    found = set(zip(*top_products.candidates(side, side, [4, 8, 12, 16], least - 1e-3)))
+    assert found >= set(zip(*np.nonzero(products >= least[:, None])))
+    assert len(found) < 0.1 * products.size
