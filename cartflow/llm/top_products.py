op11_inner_products: draw the rotation's sample without ordering vectors

Symptom: The sample of 10,000 vectors for the rotation took a scan that sorted whole vectors and a shuffle to one task.
Evidence: Every reading task sent its first 10,000 vectors by hash to a single task, 10 MB for 51,282 vectors. That task's input grows with the number of tasks.
Fix: Rows are drawn at random while they are read, about as many as are needed, so the single task gets 10,000 vectors at any size. Any rotation gives the same products.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 198 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 26 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 14424 -> 1032 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 560 -> 26 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 286 -> 212 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -201,7 +201,7 @@ def top_products(vectors: DataFrame, queries: str, k: int = 20, id: str = "vec_i
     if not width:
         rows, width = rows.withColumn("x", F.array(F.lit(0).cast("long"))), 1
 
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("x").toArrow()
+    sample = rows.select("x").sample(min(1.0, SAMPLE / n), seed=1).limit(SAMPLE).toArrow()
     turn = rotation(np.stack(sample["x"].to_numpy()).astype(float))
     cuts = sorted({max(1, round(width * share)) for share in CHECKS})
     head = _side(rows.orderBy(F.desc("length"), "id").limit(max(k + 1, HEAD // width)).select("id", "x").toArrow(), turn, cuts)

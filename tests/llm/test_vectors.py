@@ -85,6 +85,17 @@ def test_search_matches_brute_force(spark, monkeypatch, strip):
     assert sorted(map(tuple, got.collect())) == brute_force(x, range(0, 200, 10), 7)
 
 
+def test_rotation_from_a_few_vectors_gives_the_same_products(spark, monkeypatch):
+    seen = []
+    turned = top_products.rotation
+    monkeypatch.setattr(top_products, "SAMPLE", 40)
+    monkeypatch.setattr(top_products, "rotation", lambda sample: seen.append(len(sample)) or turned(sample))
+    x = np.random.default_rng(7).integers(-50, 50, (300, 5))
+    got = search(vector_table(spark, x.tolist()), "vec_id % 30 = 0", k=4)
+    assert sorted(map(tuple, got.collect())) == brute_force(x, range(0, 300, 30), 4)
+    assert 0 < seen[0] <= 40
+
+
 def test_search_of_few_large_or_no_vectors(spark):
     big = np.array([[10**9, 10**9], [10**9, 10**9 - 1], [-(10**9), 5], [1, 1]])
     table = vector_table(spark, big.tolist())
