purchase_journeys: find journeys with two shuffles instead of three

Symptom: Purchase journeys shuffled over four times as much as they read.
Evidence: The plan folded events by price and second, then again by second, then numbered each pair's journeys. Each step wanted another partitioning, so nearly all rows crossed three shuffles, 116 to 121 MB each. The second fold only saved 28 of 4.3 million rows.
Fix: Journeys are now found on the rows of the first fold. A journey is told by the number of purchases in its second or later, so views that led to no purchase drop out before the second sort.
Effect: at 1 GB of input CPU 898 -> 546 s, shuffle 3.87 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 3394 -> 2897 s, shuffle 24.34 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 897 -> 607 s, shuffle 3.68 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -105,26 +105,21 @@ def purchase_journeys(events: DataFrame) -> DataFrame:
     purchase at an earlier second. ``first_price`` is the highest price seen in
     the journey's first second; ``price_change`` is what the price rose by until the purchase.
     """
-    kinds = events.where(_is("view") | _is("purchase")).groupBy(*PAIR, "event_time", "event_type", _price().alias("price")).agg(F.count(F.lit(1)).alias("n"))
-    viewed = _is("view")
-    seconds = kinds.groupBy(*PAIR, "event_time").agg(
-        F.sum(F.when(viewed, F.col("n")).otherwise(0)).alias("n_views"),
-        F.max(F.when(viewed, F.col("price"))).alias("seen_price"),
-        F.collect_list(F.when(~viewed, F.struct("price", "n"))).alias("bought"),
-    )
-    # Everything up to and including a second with purchases belongs to them.
-    before = Window.partitionBy(*PAIR).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
-    journeys = seconds.withColumn("journey", F.coalesce(F.sum((F.size("bought") > 0).cast("int")).over(before), F.lit(0)))
+    kinds = events.where(_is("view") | _is("purchase")).groupBy(*PAIR, "event_time", _is("purchase").alias("bought"), _price().alias("price")).agg(F.count(F.lit(1)).alias("n"))
+    # Rows with as many purchases in their own second or later share a journey; with none they led to no purchase.
+    onwards = Window.partitionBy(*PAIR).orderBy(F.desc("event_time"))
+    led = kinds.withColumn("journey", F.count_if(F.col("bought")).over(onwards)).where(F.col("journey") > 0)
     within = Window.partitionBy(*PAIR, "journey")
-    at = F.when(F.col("n_views") > 0, F.col("event_time"))
-    journeys = journeys.select(
+    viewed_at = F.when(~F.col("bought"), F.col("event_time"))
+    journeys = led.withColumn("first_viewed_at", F.min(viewed_at).over(within)).select(
         *PAIR,
         F.col("event_time").alias("purchased_at"),
-        F.sum("n_views").over(within).alias("views"),
-        F.min(at).over(within).alias("first_viewed_at"),
-        F.min_by("seen_price", at).over(within).alias("first_price"),
+        F.col("price").alias("paid_price"),
+        F.sum(F.when(F.col("bought"), 0).otherwise(F.col("n"))).over(within).alias("views"),
+        "first_viewed_at",
+        F.max(F.when(viewed_at == F.col("first_viewed_at"), F.col("price"))).over(within).alias("first_price"),
         "bought",
+        "n",
     )
-    paid = journeys.where(F.size("bought") > 0).select("*", F.inline("bought")).withColumnRenamed("price", "paid_price")
-    rows = paid.select("*", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    return rows.select(*PAIR, "purchased_at", "paid_price", "views", "first_viewed_at", "first_price", (F.col("paid_price") - F.col("first_price")).alias("price_change"))
+    paid = journeys.where("bought").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    return paid.drop("bought", "n", "copy").withColumn("price_change", F.col("paid_price") - F.col("first_price"))

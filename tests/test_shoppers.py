@@ -7,6 +7,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartflow.operators import baskets, sales
 from cartflow.plans import shopper_jobs as J
@@ -60,6 +61,29 @@ def test_journeys_split_at_earlier_purchases(spark):
     assert got == [(51, 6.0, 2, 5.0, 1.0), (51, 6.0, 2, 5.0, 1.0), (54, 1.0, 0, None, None)]
 
 
+def test_journeys_of_odd_rows(spark):
+    # Made-up events with null times and ids, repeats, and a price of minus zero.
+    rows = [(1, "view", "a", "-0", "u", "s"), (1, "view", "a", None, "u", "s"), (2, "cart", "a", "7", "u", "s"), (3, "purchase", "a", "-0", "u", "s"), (3, "purchase", "a", "2", "u", "s"), (3, "view", "a", "8", "u", "s"), (4, "view", "a", "9", "u", "s")]
+    rows += [(1, "view", None, None, None, "s"), (2, "purchase", None, "3", None, "s"), (2, "purchase", None, "3", None, "s"), (5, "view", "b", "1", "u", "s"), (5, "view", "c", "4", "u", None), (6, "purchase", "c", "5", "u", None)]
+    untimed = [(0, "view", "a", "5", "u", "s"), (0, "purchase", "a", "6", "u", "s"), (0, "view", "c", "2", "u", "s")]
+    both = events(spark, rows).unionByName(events(spark, untimed).withColumn("event_time", F.lit(None).cast("timestamp")))
+    second = lambda t: t and (t.second + 10) % 60
+    got = [(r["user_id"], r["product_id"], second(r["purchased_at"]), str(r["paid_price"]), r["views"], second(r["first_viewed_at"]), str(r["first_price"]), r["price_change"]) for r in sales.purchase_journeys(both).collect()]
+    assert sorted(got, key=repr) == [
+        ("u", "a", 3, "0.0", 3, 1, "0.0", 0.0),
+        ("u", "a", 3, "2.0", 3, 1, "0.0", 2.0),
+        ("u", "a", None, "6.0", 1, None, "None", None),
+        ("u", "c", 6, "5.0", 2, 5, "4.0", 1.0),
+        (None, None, 2, "3.0", 1, 1, "None", None),
+        (None, None, 2, "3.0", 1, 1, "None", None),
+    ]
+
+
+def test_journeys_need_two_shuffles(spark):
+    plan = sales.purchase_journeys(events(spark, [(0, "view", "a", "5", "u", "s")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # one to fold equal events, one to bring a pair's events together
+
+
 def test_frequent_paths_match_brute_force(spark):
     rng = random.Random(4)
     rows = [(rng.randint(0, 9), "view", rng.choice("abcde"), "1", f"u{rng.randint(0, 12)}", f"s{rng.randint(0, 1)}") for _ in range(260)]
